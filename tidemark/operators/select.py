@@ -41,8 +41,12 @@ def for_asset_numeric(events: DataFrame, key: int | Column, asset: str = "AssetN
 
 
 def max_asset_key(events: DataFrame, asset: str = "AssetNumber") -> Column:
-    """The greatest asset id in string order, as a scalar-subquery column."""
-    return events.agg(F.max(asset)).scalar()
+    """Numeric value of the greatest asset id in string order, as a scalar subquery.
+
+    NULL when the greatest id is NULL or not an integer numeral. The
+    conversion runs inside the subquery, so the table is aggregated once.
+    """
+    return events.agg(asset_number_value(F.max(asset))).scalar()
 
 
 def for_max_asset(events: DataFrame, asset: str = "AssetNumber") -> DataFrame:
@@ -53,8 +57,7 @@ def for_max_asset(events: DataFrame, asset: str = "AssetNumber") -> DataFrame:
     collected to the driver. When the greatest id is NULL or not a numeral
     the result is empty.
     """
-    key = asset_number_value(max_asset_key(events, asset))
-    return for_asset_numeric(events, key, asset)
+    return for_asset_numeric(events, max_asset_key(events, asset), asset)
 
 
 def sort_columns(names) -> list[Column]:
