@@ -128,3 +128,27 @@ def test_sandbox_routine_reports_and_cleans_up(spark, source, tmp_path):
     assert spark.read.parquet(source).count() == 5
     assert not any(os.scandir(os.path.join(users_root, "a_b_c_x_org")))
     shutil.rmtree(users_root)
+
+
+def test_clustered_ingest_lets_a_delete_rewrite_few_files(spark, tmp_path):
+    from conftest import write_file
+    from tidemark.streaming import await_drained, start_ingest
+
+    root = str(tmp_path / "ingest-data")
+    # Readings are made up for the test: eight assets spread over four files.
+    for f in range(4):
+        lines = "".join(f"{a},{1569888000 + f * 100 + a},0.5,\n" for a in range(10, 18))
+        write_file(f"{root}/year=2019/month=10/day=01/f{f}.csv", "asset,ts,value,comments\n" + lines)
+    location = str(tmp_path / "events")
+    query = start_ingest(spark, root, str(tmp_path / "ckpt"), table="silver.clustered", location=location,
+                         query_name="clustered", available_now=True, cluster_files=4)
+    await_drained(query, 300)
+    source = spark.read.parquet(location)
+    assert source.count() == 32
+    clone = str(tmp_path / "clone")
+    shallow_clone(spark, source, clone)
+    delete_where(spark, clone, asset_equals("13"))
+    assert read_clone(spark, clone).count() == 28
+    rewritten = len(table_files(spark, clone).collect())
+    shared = len(clone_module.clone_files(spark, clone)) - rewritten
+    assert rewritten == 1 and shared >= 2

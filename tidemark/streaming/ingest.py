@@ -26,6 +26,8 @@ DEFAULT_TABLE = "silver.events"
 DEFAULT_QUERY_NAME = "ingest_events"
 DEFAULT_TRIGGER = "15 seconds"
 DEFAULT_MAX_FILES_PER_TRIGGER = 100
+# Output files per micro-batch, each holding one contiguous range of asset ids.
+DEFAULT_CLUSTER_FILES = 8
 
 
 def _check_sink_and_checkpoint(spark: SparkSession, location: str, checkpoint: str) -> None:
@@ -54,6 +56,7 @@ def start_ingest(
     trigger_interval: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+    cluster_files: int | None = DEFAULT_CLUSTER_FILES,
     source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the named ingest stream from ``landing_root`` into ``table``.
@@ -64,6 +67,13 @@ def start_ingest(
     ``available_now`` the stream backfills every file present, in capped
     batches, and then stops by itself. Unknown source options are rejected
     before anything starts. Returns at once; the caller waits or stops.
+
+    Each micro-batch is range-partitioned by asset id into
+    ``cluster_files`` output files, so every file covers a narrow id range.
+    Parquet's min/max statistics then let an exact asset lookup skip the
+    other files, and a clone delete of one asset rewrites only the files of
+    its range instead of the whole table. The shuffle moves one capped
+    micro-batch at a time. ``None`` writes files as the scan splits them.
     """
     source = read_landing_stream(
         spark, landing_root, max_files_per_trigger=max_files_per_trigger, options=source_options
@@ -75,9 +85,11 @@ def start_ingest(
         ensure_table(spark, table, location)
     sink_location = table_location(spark, table)
     _check_sink_and_checkpoint(spark, sink_location, checkpoint)
+    cleaned = clean_events(source)
+    if cluster_files:
+        cleaned = cleaned.repartitionByRange(int(cluster_files), "AssetNumber")
     writer = (
-        clean_events(source)
-        .writeStream.format("parquet")
+        cleaned.writeStream.format("parquet")
         .outputMode("append")
         .queryName(query_name)
         .option("checkpointLocation", checkpoint)

@@ -170,8 +170,10 @@ def delete_where(spark: SparkSession, location: str, predicate: Column) -> DataF
         return read_clone(spark, location)
     schema = clone_schema(spark, location)
     current = spark.read.schema(schema).parquet(*paths)
+    # A plain WHERE already drops rows whose predicate is NULL, and in this
+    # form an equality reaches the Parquet scan, whose statistics skip files.
     hit_rows = (
-        current.where(_matches(predicate))
+        current.where(predicate)
         .select(F.col("_metadata.file_path").alias("path"))
         .distinct()
         .collect()
