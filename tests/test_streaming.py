@@ -1,5 +1,4 @@
 import os
-import time
 
 import pytest
 
@@ -89,4 +88,14 @@ def test_new_checkpoint_on_a_filled_table_is_refused(spark, tmp_path, zone):
     await_drained(_ingest(spark, tmp_path, zone, "guarded", available_now=True), 300)
     with pytest.raises(ValueError, match="already holds"):
         start_ingest(spark, zone, str(tmp_path / "other-ckpt"), table="silver.guarded", query_name="guarded2")
-    time.sleep(0)
+
+
+def test_batch_of_header_only_files_appends_nothing(spark, tmp_path):
+    root = str(tmp_path / "ingest-data")
+    _land(root, 1, "empty1.csv", [])
+    _land(root, 1, "empty2.csv", [], header="AssetNumber,Ts,Value,Description")
+    query = _ingest(spark, tmp_path, root, "hollow", available_now=True)
+    await_drained(query, 300)
+    assert spark.table("silver.hollow").count() == 0
+    report = micro_batch_admissions(spark, str(tmp_path / "ckpt-hollow"), root).collect()
+    assert [(r["files"], r["rows"]) for r in report] == [(2, 0)]
