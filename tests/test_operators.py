@@ -136,3 +136,27 @@ def test_preview_is_repeatable_top_k(spark, events):
     assert rows[0]["EventTs"] is None
     assert [r["EventTs"] for r in rows[1:]] == [DAY + 10, DAY + 20]
     assert "TakeOrderedAndProject" in preview(events, 3)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_asset_daily_extremes_brute_force(spark, events):
+    from tidemark.operators import asset_daily_extremes
+
+    groups = defaultdict(list)
+    for asset, ts, value, _, _ in RAW:
+        day = None if ts is None else dt.datetime.fromtimestamp(ts, dt.timezone.utc).date()
+        groups[(asset, day)].append(value)
+    got = {(r["AssetNumber"], r["Date"]): r for r in asset_daily_extremes(events).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        present = [v for v in values if v is not None]
+        row = got[key]
+        assert row["rows"] == len(values) and row["readings"] == len(present)
+        assert row["min_value"] == (min(present) if present else None)
+        assert row["max_value"] == (max(present) if present else None)
+
+
+def test_late_reading_lag(spark, events):
+    from tidemark.operators import late_reading_lag
+
+    got = sorted((r["IngestDay"], r["lag_days"], r["rows"]) for r in late_reading_lag(events).collect())
+    assert got == [(1, 0, 6), (2, 0, 1), (2, 1, 2), (3, 2, 1)]

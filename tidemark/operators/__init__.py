@@ -10,8 +10,10 @@ from tidemark.operators.aggregate import (
 )
 from tidemark.operators.clean import clean_events
 from tidemark.operators.quality import (
+    asset_daily_extremes,
     directory_date_mismatch,
     landing_partitions,
+    late_reading_lag,
     null_field_report,
     repeated_readings,
 )
@@ -26,6 +28,7 @@ from tidemark.operators.select import (
 
 __all__ = [
     "EVENTS_PREVIEW_ORDER",
+    "asset_daily_extremes",
     "clean_events",
     "daily_average",
     "directory_date_mismatch",
@@ -35,6 +38,7 @@ __all__ = [
     "hourly_average",
     "hourly_average_all_assets",
     "landing_partitions",
+    "late_reading_lag",
     "max_asset",
     "max_asset_hourly_average",
     "null_field_report",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_date
 from tidemark.sources.landing import landing_file_list
 
 
@@ -59,3 +60,40 @@ def landing_partitions(spark, root: str, readings: DataFrame) -> DataFrame:
     return files.join(rows, ["year", "month", "day"], "left").select(
         "year", "month", "day", "files", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )
+
+
+def asset_daily_extremes(events: DataFrame) -> DataFrame:
+    """Per asset and UTC day: rows, readings, least, greatest and mean reading.
+
+    A sensor stuck on one value shows least equal to greatest; a spike or a
+    sentinel such as -999 shows at either end. Readings counts the non-NULL
+    values among the day's rows. All five aggregates combine map-side.
+    """
+    return events.groupBy(F.col("AssetNumber"), utc_date("EventDate").alias("Date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("Value").alias("readings"),
+        F.min("Value").alias("min_value"),
+        F.max("Value").alias("max_value"),
+        F.avg("Value").alias("avg_value"),
+    )
+
+
+def late_reading_lag(events: DataFrame) -> DataFrame:
+    """Per landing directory day, how many rows are 0, 1, 2, ... days late.
+
+    ``lag_days`` is the directory's date minus the row's own UTC date: 0 for
+    rows landed on their own day, positive for late rows, negative for rows
+    dated after their directory. Rows without a time are left out. This is
+    the distribution a watermark for late data would be chosen from.
+    """
+    directory_date = F.make_date(F.col("IngestYear"), F.col("IngestMonth"), F.col("IngestDay"))
+    return (
+        events.where(F.col("EventDate").isNotNull())
+        .groupBy(
+            "IngestYear",
+            "IngestMonth",
+            "IngestDay",
+            F.datediff(directory_date, utc_date("EventDate")).alias("lag_days"),
+        )
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

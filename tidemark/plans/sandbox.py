@@ -56,7 +56,7 @@ def sandbox_clone_delete(
     namespace = namespace_of(spark, user)
     location = f"{users_root}/{namespace}/sandbox-{uuid.uuid4().hex[:12]}"
     name = f"{namespace}.{table}"
-    ensure_database(spark, namespace)
+    ensure_database(spark, namespace, f"{location}/{namespace}.db")
     try:
         shallow_clone(spark, source, location)
         ensure_table(spark, name, location, properties={CLONE_LOCATION_PROPERTY: location})

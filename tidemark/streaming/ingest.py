@@ -58,11 +58,12 @@ def start_ingest(
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     cluster_files: int | None = DEFAULT_CLUSTER_FILES,
     source_options: dict[str, str] | None = None,
+    database_location: str | None = None,
 ) -> StreamingQuery:
     """Start the named ingest stream from ``landing_root`` into ``table``.
 
-    The namespace and the unpartitioned table are created if absent (the
-    table at ``location``). Micro-batches admit at most
+    The namespace (at ``database_location``, else in the warehouse) and the
+    unpartitioned table (at ``location``) are created if absent. Micro-batches admit at most
     ``max_files_per_trigger`` files and fire every ``trigger_interval``; with
     ``available_now`` the stream backfills every file present, in capped
     batches, and then stops by itself. Unknown source options are rejected
@@ -80,7 +81,7 @@ def start_ingest(
     )
     database, _ = split_table_name(table)
     if database:
-        ensure_database(spark, database)
+        ensure_database(spark, database, database_location)
     if location is not None:
         ensure_table(spark, table, location)
     sink_location = table_location(spark, table)
