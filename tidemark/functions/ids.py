@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer numeral with optional sign and edge white space, such as
-# ' 015820 ' or '+15820'; group 1 holds the numeral itself.
-_NUMERAL = r"^\s*([+-]?[0-9]+)\s*$"
+# ' 015820 ' or '+15820'.
+_NUMERAL = r"^\s*[+-]?[0-9]+\s*$"
 
 # Every maximal run of characters other than ASCII letters and digits.
 _NON_WORD_RUN = "[^A-Za-z0-9]+"
@@ -25,8 +25,10 @@ def asset_number_value(asset: Column | str) -> Column:
     numerals ('#15820', '', NULL) or overflow a long give NULL and never an
     error, unlike a plain cast under ANSI mode.
     """
-    digits = F.regexp_extract(_col(asset), _NUMERAL, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    c = _col(asset)
+    # One pattern test guards the cast, which trims the edge white space
+    # itself and is NULL on overflow; no text is extracted per row.
+    return F.when(c.rlike(_NUMERAL), c.try_cast("long"))
 
 
 def safe_identifier(name: Column | str) -> Column:

@@ -37,7 +37,11 @@ def for_asset_numeric(events: DataFrame, key: int | Column, asset: str = "AssetN
     never match, and no id raises an error.
     """
     key_col = key if isinstance(key, Column) else F.lit(int(key))
-    return events.where(asset_number_value(F.col(asset)) == key_col)
+    # Any numeral of value key contains the digits of |key|: a cheap byte
+    # search that rejects most rows before the pattern test and the cast.
+    digits = F.lit(str(abs(int(key)))) if not isinstance(key, Column) else F.abs(key).cast("string")
+    candidate = F.col(asset).contains(digits)
+    return events.where(candidate & (asset_number_value(F.col(asset)) == key_col))
 
 
 def max_asset_key(events: DataFrame, asset: str = "AssetNumber") -> Column:
