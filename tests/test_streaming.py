@@ -6,7 +6,9 @@ from conftest import write_file
 from tidemark.operators import clean_events
 from tidemark.sources import read_landing, read_landing_stream
 from tidemark.streaming import (
+    MicroBatchRows,
     await_drained,
+    committed_batches,
     micro_batch_admissions,
     start_ingest,
     stop_streams,
@@ -44,11 +46,17 @@ def _ingest(spark, tmp_path, root, name, **kwargs):
 
 
 def test_stream_equals_batch_and_respects_the_cap(spark, tmp_path, zone):
-    query = _ingest(spark, tmp_path, zone, "capped", available_now=True, max_files_per_trigger=2)
-    await_drained(query, 300)
+    recorder = MicroBatchRows("capped")
+    spark.streams.addListener(recorder)
+    try:
+        query = _ingest(spark, tmp_path, zone, "capped", available_now=True, max_files_per_trigger=2)
+        await_drained(query, 300)
+        rows = recorder.wait_for(committed_batches(spark, str(tmp_path / "ckpt-capped")))
+    finally:
+        spark.streams.removeListener(recorder)
     table = spark.table("silver.capped")
     assert _rows(table) == _rows(clean_events(read_landing(spark, zone)))
-    report = micro_batch_admissions(spark, str(tmp_path / "ckpt-capped"), zone).collect()
+    report = micro_batch_admissions(spark, str(tmp_path / "ckpt-capped"), rows).collect()
     assert [(r["batch_id"], r["files"]) for r in report] == [(0, 2), (1, 2), (2, 1)]
     assert sum(r["rows"] for r in report) == 5
 
@@ -94,8 +102,14 @@ def test_batch_of_header_only_files_appends_nothing(spark, tmp_path):
     root = str(tmp_path / "ingest-data")
     _land(root, 1, "empty1.csv", [])
     _land(root, 1, "empty2.csv", [], header="AssetNumber,Ts,Value,Description")
-    query = _ingest(spark, tmp_path, root, "hollow", available_now=True)
-    await_drained(query, 300)
+    recorder = MicroBatchRows("hollow")
+    spark.streams.addListener(recorder)
+    try:
+        query = _ingest(spark, tmp_path, root, "hollow", available_now=True)
+        await_drained(query, 300)
+        rows = recorder.wait_for(committed_batches(spark, str(tmp_path / "ckpt-hollow")))
+    finally:
+        spark.streams.removeListener(recorder)
     assert spark.table("silver.hollow").count() == 0
-    report = micro_batch_admissions(spark, str(tmp_path / "ckpt-hollow"), root).collect()
+    report = micro_batch_admissions(spark, str(tmp_path / "ckpt-hollow"), rows).collect()
     assert [(r["files"], r["rows"]) for r in report] == [(2, 0)]

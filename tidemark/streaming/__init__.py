@@ -5,6 +5,8 @@ from tidemark.streaming.ingest import (
     DEFAULT_QUERY_NAME,
     DEFAULT_TABLE,
     DEFAULT_TRIGGER,
+    MicroBatchRows,
+    admitted_files,
     await_committed_batches,
     await_drained,
     committed_batches,
@@ -18,6 +20,8 @@ __all__ = [
     "DEFAULT_QUERY_NAME",
     "DEFAULT_TABLE",
     "DEFAULT_TRIGGER",
+    "MicroBatchRows",
+    "admitted_files",
     "await_committed_batches",
     "await_drained",
     "committed_batches",

@@ -11,22 +11,23 @@ file sent again under a new name is appended again; nothing de-duplicates.
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tidemark import storage
 from tidemark.operators.clean import clean_events
-from tidemark.sources.landing import read_landing, read_landing_stream
+from tidemark.sources.landing import read_landing_stream
 from tidemark.tables.catalog import ensure_database, ensure_table, split_table_name, table_location
 
 DEFAULT_TABLE = "silver.events"
 DEFAULT_QUERY_NAME = "ingest_events"
 DEFAULT_TRIGGER = "15 seconds"
 DEFAULT_MAX_FILES_PER_TRIGGER = 100
-# Output files per micro-batch, each holding one contiguous range of asset ids.
+# Output files per micro-batch; each asset's rows of a batch go to one of them.
 DEFAULT_CLUSTER_FILES = 8
 
 
@@ -69,12 +70,14 @@ def start_ingest(
     batches, and then stops by itself. Unknown source options are rejected
     before anything starts. Returns at once; the caller waits or stops.
 
-    Each micro-batch is range-partitioned by asset id into
-    ``cluster_files`` output files, so every file covers a narrow id range.
-    Parquet's min/max statistics then let an exact asset lookup skip the
-    other files, and a clone delete of one asset rewrites only the files of
-    its range instead of the whole table. The shuffle moves one capped
-    micro-batch at a time. ``None`` writes files as the scan splits them.
+    Each micro-batch is hash-partitioned by asset id into ``cluster_files``
+    output files, so every asset's rows of a batch sit in one file. A clone
+    delete of one asset then rewrites one file per batch instead of the
+    whole table, and an exact lookup prunes the other files' row groups
+    through Parquet's dictionary filter. Hashing needs no sampling pass, so
+    each input file is parsed once (range partitioning would parse every
+    batch twice). The shuffle moves one capped micro-batch at a time.
+    ``None`` writes files as the scan splits them.
     """
     source = read_landing_stream(
         spark, landing_root, max_files_per_trigger=max_files_per_trigger, options=source_options
@@ -88,7 +91,7 @@ def start_ingest(
     _check_sink_and_checkpoint(spark, sink_location, checkpoint)
     cleaned = clean_events(source)
     if cluster_files:
-        cleaned = cleaned.repartitionByRange(int(cluster_files), "AssetNumber")
+        cleaned = cleaned.repartition(int(cluster_files), "AssetNumber")
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")
@@ -138,35 +141,77 @@ def stop_streams(spark: SparkSession, name: str | None = None) -> list[str]:
     return stopped
 
 
-def micro_batch_admissions(spark: SparkSession, checkpoint: str, landing_root: str) -> DataFrame:
-    """What each micro-batch of an ingest stream admitted: files and rows.
+class MicroBatchRows(StreamingQueryListener):
+    """Rows read by each micro-batch of one named stream, from its progress.
 
-    The file source records every admitted file with the id of its batch in
-    the checkpoint's source log (JSON lines, one per file; compacted logs
-    repeat earlier entries, hence the distinct). Header-only files are
-    admitted like any other. Rows per batch are the data lines of the files
-    it admitted, counted from the same landing root, since every line of an
-    admitted file is appended in its batch.
+    Attach before starting the stream. The driver keeps one number per
+    batch. Progress reports of triggers that found no data carry the id of
+    a batch not yet run and are overwritten when that batch runs.
     """
-    admitted = (
+
+    def __init__(self, query_name: str):
+        super().__init__()
+        self.query_name = query_name
+        self.rows: dict[int, int] = {}
+        self._lock = threading.Lock()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.name == self.query_name:
+            with self._lock:
+                self.rows[int(progress.batchId)] = int(progress.numInputRows)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def snapshot(self) -> dict[int, int]:
+        with self._lock:
+            return dict(self.rows)
+
+    def wait_for(self, batches: int, timeout_seconds: float = 60) -> dict[int, int]:
+        """Wait until batches 0 .. batches-1 have reported; listener events are asynchronous."""
+        deadline = time.monotonic() + timeout_seconds
+        while not all(b in self.snapshot() for b in range(batches)):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"progress of {self.query_name} missing for some of {batches} batches")
+            time.sleep(0.1)
+        return self.snapshot()
+
+
+def admitted_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """One row per file the stream's file source admitted, with its batch id.
+
+    The file source records each admitted file, with the id of the batch
+    that took it, in its log under the checkpoint (JSON lines; compacted
+    logs repeat earlier entries, hence the distinct). Header-only files are
+    admitted like any other.
+    """
+    return (
         spark.read.schema("path string, timestamp long, batchId long")
         .json(f"{checkpoint}/sources/0")
         .where(F.col("path").isNotNull() & F.col("batchId").isNotNull())
-        .select(F.regexp_replace("path", "^file:///", "file:/").alias("path"), F.col("batchId").alias("batch_id"))
+        .select(F.col("path"), F.col("batchId").alias("batch_id"))
         .distinct()
     )
-    lines = (
-        read_landing(spark, landing_root)
-        .select(F.regexp_replace(F.col("_metadata.file_path"), "^file:///", "file:/").alias("path"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+
+
+def micro_batch_admissions(spark: SparkSession, checkpoint: str, rows_by_batch: dict[int, int]) -> DataFrame:
+    """What each micro-batch admitted: its files and the rows it appended.
+
+    Files come from the source's log in the checkpoint; rows from the
+    stream's own progress (``MicroBatchRows``), so no input is read again.
+    Both sides hold one row per batch when joined.
+    """
+    files = admitted_files(spark, checkpoint).groupBy("batch_id").agg(F.count(F.lit(1)).alias("files"))
+    rows = spark.createDataFrame(sorted(rows_by_batch.items()), "batch_id long, rows long")
     return (
-        admitted.join(lines, "path", "left")
-        .groupBy("batch_id")
-        .agg(
-            F.count(F.lit(1)).alias("files"),
-            F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("rows"),
-        )
+        files.join(rows, "batch_id", "left")
+        .select("batch_id", "files", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
         .orderBy("batch_id")
     )
