@@ -86,3 +86,16 @@ def test_write_landing_round_trips_text_and_moves_late_rows(spark, tmp_path):
                 assert lines[0] == "asset,ts,value,comments"
                 assert 1 <= len(lines) - 1 <= 2
     assert os.path.isdir(os.path.join(out, "year=2019", "month=10", "day=01"))
+
+
+def test_only_numbers_written_as_numbers_parse(spark, tmp_path):
+    root = str(tmp_path / "ingest-data")
+    times = ["+12", "0123", '" 12"', "１２", "1_0", "12L", "-5"]
+    values = ["NaN", "Infinity", "1d", "0x1p3", '" 0.5"', ".5", "5.", "-1E-3", "٣", "1,5"]
+    lines = [f"t,{t},0.5,t{i}" for i, t in enumerate(times)] + [f"v,1,{v},v{i}" for i, v in enumerate(values)]
+    write_file(f"{root}/year=2019/month=10/day=01/x.csv", "asset,ts,value,comments\n" + "\n".join(lines) + "\n")
+    rows = {r["Description"]: r for r in read_landing(spark, root).collect()}
+    assert [rows[f"t{i}"]["Ts"] for i in range(len(times))] == [12, 123, None, None, None, None, -5]
+    got = [rows[f"v{i}"]["Value"] for i in range(len(values) - 1)]
+    assert got == [None, None, None, None, None, 0.5, 5.0, -0.001, None]
+    assert rows["5"]["Value"] == 1.0  # '1,5' is two fields: value 1, note '5'

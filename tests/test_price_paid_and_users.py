@@ -22,7 +22,9 @@ def test_price_paid_binds_by_position_and_nulls_bad_fields(spark, tmp_path):
         '"{A}","250000","2019-03-24 00:00","AB1 2CD","D","N","F","12","","HIGH ST, EAST","","TOWN","DIST","CO","A","A"\n'
         '"{B}","oops","unknown","ab1 2cd ","S","Y","L","","","O\'NEIL WAY","","","","","B","C"\n'
         '"{C}","3000000000","2019-02-30 00:00","","T","N","U","1","FLAT 2","CAFÉ ROW","","","","","A","D"\n'
-        '"{D}","-5","","","F"\n',
+        '"{D}","-5","","","F"\n'
+        '"{E}","１２","2019-3-24 00:00","","F"\n'
+        '"{F}"," 12","2019-03-24 00:00:00","","F"\n',
     )
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
@@ -30,7 +32,9 @@ def test_price_paid_binds_by_position_and_nulls_bad_fields(spark, tmp_path):
             "*", F.unix_seconds("transaction_date").alias("secs")).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert len(rows) == 4
+    assert len(rows) == 6
+    assert rows["{E}"]["price_paid"] is None and rows["{E}"]["transaction_date"] is None
+    assert rows["{F}"]["price_paid"] is None and rows["{F}"]["transaction_date"] is None
     a = rows["{A}"]
     assert a["price_paid"] == 250000 and a["street"] == "HIGH ST, EAST" and a["saon"] is None
     assert a["secs"] == int(dt.datetime(2019, 3, 24, tzinfo=dt.timezone.utc).timestamp())

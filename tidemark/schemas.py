@@ -23,6 +23,21 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+# The same file as bound by position before conversion: the time and the
+# value are taken as text and converted by strict rules (see
+# tidemark.functions.text), giving LANDING_SCHEMA.
+LANDING_TEXT_SCHEMA = T.StructType(
+    [
+        T.StructField("AssetNumber", T.StringType(), True),
+        T.StructField("Ts", T.StringType(), True),
+        T.StructField("Value", T.StringType(), True),
+        T.StructField("Description", T.StringType(), True),
+        T.StructField("year", T.IntegerType(), True),
+        T.StructField("month", T.IntegerType(), True),
+        T.StructField("day", T.IntegerType(), True),
+    ]
+)
+
 # The cleaned events table, in column order.
 EVENTS_SCHEMA = T.StructType(
     [
@@ -63,6 +78,11 @@ PRICE_PAID_SCHEMA = T.StructType(
 
 PRICE_PAID_COLUMNS = [f.name for f in PRICE_PAID_SCHEMA.fields]
 
+# Property sales as bound by position before the price is converted.
+PRICE_PAID_TEXT_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.StringType(), True) if f.name == "price_paid" else f for f in PRICE_PAID_SCHEMA.fields]
+)
+
 # Header line written at the top of every landed reading file.
 LANDING_HEADER = ["asset", "ts", "value", "comments"]
 

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import double_from_text, integer_from_text
 from tidemark.functions.time import utc_date, zero_padded_date_parts
-from tidemark.schemas import LANDING_HEADER, LANDING_SCHEMA
+from tidemark.schemas import LANDING_HEADER, LANDING_TEXT_SCHEMA
 
 # CSV options shared by the batch and the streaming reader.
 _CSV_READ_OPTIONS = {
@@ -45,15 +46,35 @@ STREAM_OPTION_NAMES = frozenset(
 )
 
 
-def read_landing(spark: SparkSession, root: str, schema=LANDING_SCHEMA) -> DataFrame:
+def typed_readings(raw: DataFrame) -> DataFrame:
+    """Landed fields as text to the declared reading types.
+
+    ``Ts`` becomes a 64-bit integer only when it is an optionally signed
+    run of digits ('1569900000.0' and 'n/a' give NULL); ``Value`` a double
+    only when it is a decimal number such as 0.25, -999 or 8.5e-7 ('oops',
+    'NaN' and '1d' give NULL). One projection; a bad field nulls only itself.
+    """
+    return raw.select(
+        F.col("AssetNumber"),
+        integer_from_text("Ts").alias("Ts"),
+        double_from_text("Value").alias("Value"),
+        F.col("Description"),
+        F.col("year"),
+        F.col("month"),
+        F.col("day"),
+    )
+
+
+def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every landed reading file under ``root`` as one row per data line.
 
-    Header lines are skipped, fields bind by position, and a field that does
-    not parse (``'n/a'`` as a time, ``'oops'`` as a value) becomes NULL while
-    the row stays. Empty and quoted-empty fields read as NULL. The scan is
-    splittable, so large files are read in parallel.
+    Header lines are skipped and fields bind by position to a declared
+    schema; nothing is inferred. A field that does not parse (``'n/a'`` as
+    a time, ``'oops'`` as a value) becomes NULL while the row stays. Empty
+    and quoted-empty fields read as NULL. The scan is splittable, so large
+    files are read in parallel.
     """
-    return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(root)
+    return typed_readings(spark.read.schema(LANDING_TEXT_SCHEMA).options(**_CSV_READ_OPTIONS).csv(root))
 
 
 def read_landing_stream(
@@ -62,7 +83,6 @@ def read_landing_stream(
     *,
     max_files_per_trigger: int = 100,
     include_existing_files: bool = True,
-    schema=LANDING_SCHEMA,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The landing zone as an unbounded stream of rows from newly seen files.
@@ -81,13 +101,13 @@ def read_landing_stream(
     if not include_existing_files:
         raise ValueError("the file stream always includes files already present")
     reader = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(LANDING_TEXT_SCHEMA)
         .options(**_CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     )
     for key, value in extra.items():
         reader = reader.option(key, str(value))
-    return reader.csv(root)
+    return typed_readings(reader.csv(root))
 
 
 def landing_file_list(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.schemas import PRICE_PAID_SCHEMA
+from tidemark.functions.text import integer_from_text
+from tidemark.schemas import PRICE_PAID_COLUMNS, PRICE_PAID_TEXT_SCHEMA
 
 # Sale dates are written as wall-clock minutes, read as UTC.
 PRICE_PAID_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm"
@@ -15,12 +17,14 @@ def read_price_paid(spark: SparkSession, path: str) -> DataFrame:
 
     Surplus fields on a line are ignored and short lines are padded with
     NULL. A field that does not parse, such as a price of 'oops' or above the
-    int range, or a date of 'unknown', becomes NULL and the row stays. Dates
-    must match ``yyyy-MM-dd HH:mm`` and are read in UTC whatever the session
-    time zone. Quoted text keeps its case, edge spaces and commas.
+    int range, or a date of 'unknown', becomes NULL and the row stays. The
+    price is bound as text and converted only when it is a run of ASCII
+    digits with an optional sign. Dates must match ``yyyy-MM-dd HH:mm`` and
+    are read in UTC whatever the session time zone. Quoted text keeps its
+    case, edge spaces and commas.
     """
-    return (
-        spark.read.schema(PRICE_PAID_SCHEMA)
+    raw = (
+        spark.read.schema(PRICE_PAID_TEXT_SCHEMA)
         .option("header", "false")
         .option("enforceSchema", "true")
         .option("escape", '"')
@@ -31,3 +35,5 @@ def read_price_paid(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+    price = integer_from_text("price_paid", "int").alias("price_paid")
+    return raw.select(*[price if c == "price_paid" else F.col(c) for c in PRICE_PAID_COLUMNS])
