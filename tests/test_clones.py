@@ -152,3 +152,13 @@ def test_clustered_ingest_lets_a_delete_rewrite_few_files(spark, tmp_path):
     rewritten = len(table_files(spark, clone).collect())
     shared = len(clone_module.clone_files(spark, clone)) - rewritten
     assert rewritten == 1 and shared >= 2
+
+
+def test_uncommitted_version_left_by_a_crash_is_skipped(spark, source, tmp_path):
+    location = str(tmp_path / "clone")
+    shallow_clone(spark, spark.read.parquet(source), location)
+    # A version folder without its commit marker, as a crash mid-write leaves it.
+    os.makedirs(f"{location}/{clone_module.MANIFEST_DIR}/v{1:020d}")
+    assert read_clone(spark, location).count() == 5
+    assert delete_where(spark, location, asset_equals("c")).count() == 3
+    assert clone_module.committed_versions(spark, location) == [0, 2]

@@ -53,15 +53,23 @@ def _version_dir(location: str, version: int) -> str:
     return f"{location}/{MANIFEST_DIR}/v{version:020d}"
 
 
+def _written_versions(spark: SparkSession, location: str) -> list[int]:
+    names = storage.list_dir(spark, f"{location}/{MANIFEST_DIR}")
+    return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
+
 def committed_versions(spark: SparkSession, location: str) -> list[int]:
     """Versions of the clone's file list whose write committed, ascending."""
-    versions = []
-    for name in storage.list_dir(spark, f"{location}/{MANIFEST_DIR}"):
-        if name.startswith("v") and name[1:].isdigit():
-            version = int(name[1:])
-            if storage.exists(spark, f"{_version_dir(location, version)}/_SUCCESS"):
-                versions.append(version)
-    return sorted(versions)
+    return [
+        v for v in _written_versions(spark, location)
+        if storage.exists(spark, f"{_version_dir(location, v)}/_SUCCESS")
+    ]
+
+
+def _next_version(spark: SparkSession, location: str) -> int:
+    # Skip folders left by writes that failed before committing.
+    written = _written_versions(spark, location)
+    return written[-1] + 1 if written else 0
 
 
 def clone_exists(spark: SparkSession, location: str) -> bool:
@@ -120,7 +128,7 @@ def _init_clone(spark: SparkSession, location: str, schema: T.StructType, paths:
     schema_dir = f"{location}/{SCHEMA_DIR}"
     if not storage.exists(spark, f"{schema_dir}/_SUCCESS"):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(schema_dir)
-    _commit_version(spark, location, 0, paths)
+    _commit_version(spark, location, _next_version(spark, location), paths)
 
 
 def shallow_clone(spark: SparkSession, source: DataFrame, location: str) -> DataFrame:
@@ -185,7 +193,7 @@ def delete_where(spark: SparkSession, location: str, predicate: Column) -> DataF
     survivors = spark.read.schema(schema).parquet(*sorted(hits)).where(~_matches(predicate))
     survivors.write.mode("errorifexists").parquet(data_dir)
     kept = [p for p in paths if p not in hits]
-    _commit_version(spark, location, version + 1, kept + _written_files(spark, data_dir, schema))
+    _commit_version(spark, location, _next_version(spark, location), kept + _written_files(spark, data_dir, schema))
     return read_clone(spark, location)
 
 
