@@ -21,6 +21,7 @@ NAMESPACE_LOGINS_SQL = """
 SELECT lower(regexp_replace(user_name, '[^A-Za-z0-9]+', '_', 'g')) AS namespace,
        count(*) AS logins
 FROM workspace_users
+WHERE regexp_replace(user_name, '[^A-Za-z0-9]+', '_', 'g') <> ''
 GROUP BY 1
 """
 
@@ -35,9 +36,14 @@ def login_namespaces(users: DataFrame) -> DataFrame:
 
 
 def namespace_logins(users: DataFrame) -> DataFrame:
-    """Distinct namespaces, in lower case, with the number of logins mapping to each."""
+    """Distinct namespaces, in lower case, with the number of logins mapping to each.
+
+    An empty login has no namespace (the catalog has no empty name) and is
+    left out.
+    """
     return (
         login_namespaces(users)
+        .where(F.col("namespace") != "")
         .groupBy(F.lower("namespace").alias("namespace"))
         .agg(F.count(F.lit(1)).alias("logins"))
     )
@@ -50,7 +56,7 @@ def ensure_user_namespaces(spark: SparkSession, users: DataFrame, location_root:
     list is one short name per login. An existing namespace, with its
     tables, is left as it is, so a second run changes nothing.
     """
-    report = namespace_logins(users).cache()
+    report = namespace_logins(users)
     for row in report.select("namespace").collect():
         location = f"{location_root}/{row['namespace']}.db" if location_root else None
         ensure_database(spark, row["namespace"], location)
