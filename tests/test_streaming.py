@@ -113,3 +113,7 @@ def test_batch_of_header_only_files_appends_nothing(spark, tmp_path):
     assert spark.table("silver.hollow").count() == 0
     report = micro_batch_admissions(spark, str(tmp_path / "ckpt-hollow"), rows).collect()
     assert [(r["files"], r["rows"]) for r in report] == [(2, 0)]
+    from tidemark.tables import table_files
+
+    files = [r["path"] for r in table_files(spark, str(tmp_path / "table-hollow")).collect()]
+    assert spark.read.parquet(*files).count() == 0 if files else True

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -230,6 +231,17 @@ def isolation_report(source: DataFrame, clone: DataFrame, predicate: Column) ->
     return side(source, "source").unionByName(side(clone, "clone"))
 
 
+def _table_input_files(spark: SparkSession, location: str) -> list[str]:
+    try:
+        return spark.read.parquet(location).inputFiles()
+    except AnalysisException as error:
+        # A table whose committed batches wrote no data file has no schema
+        # to infer from its files; it lists no files.
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return []
+        raise
+
+
 def table_files(spark: SparkSession, location: str) -> DataFrame:
     """The committed data files stored under a table or clone location.
 
@@ -242,7 +254,7 @@ def table_files(spark: SparkSession, location: str) -> DataFrame:
     if clone_exists(spark, location):
         paths = [p for p in clone_files(spark, location) if p.startswith(base + "/")]
     elif storage.exists(spark, location):
-        paths = spark.read.parquet(location).inputFiles()
+        paths = _table_input_files(spark, location)
     else:
         paths = []
     if not paths:
