@@ -117,3 +117,19 @@ def test_batch_of_header_only_files_appends_nothing(spark, tmp_path):
 
     files = [r["path"] for r in table_files(spark, str(tmp_path / "table-hollow")).collect()]
     assert spark.read.parquet(*files).count() == 0 if files else True
+
+
+def test_stop_mid_run_then_restart_keeps_every_line_once(spark, tmp_path, zone):
+    from tidemark.streaming import await_committed_batches
+
+    checkpoint = str(tmp_path / "ckpt-midrun")
+    first = _ingest(spark, tmp_path, zone, "midrun", available_now=True, max_files_per_trigger=1)
+    await_committed_batches(spark, first, checkpoint, 2, 300)
+    stop_streams(spark, "midrun")
+    assert committed_batches(spark, checkpoint) < 5 or not first.isActive
+    _land(zone, 4, "g1.csv", ["9,1570147200,9.5,"])
+    second = _ingest(spark, tmp_path, zone, "midrun", available_now=True, max_files_per_trigger=1)
+    await_drained(second, 300)
+    expected = _rows(clean_events(read_landing(spark, zone)))
+    assert _rows(spark.table("silver.midrun")) == expected
+    assert len(expected) == 6
