@@ -162,3 +162,19 @@ def test_uncommitted_version_left_by_a_crash_is_skipped(spark, source, tmp_path)
     assert read_clone(spark, location).count() == 5
     assert delete_where(spark, location, asset_equals("c")).count() == 3
     assert clone_module.committed_versions(spark, location) == [0, 2]
+
+
+def test_sandbox_reuses_a_clone_left_by_an_interrupted_run(spark, source, tmp_path):
+    from tidemark.tables.catalog import CLONE_LOCATION_PROPERTY, ensure_database, ensure_table
+
+    users_root = str(tmp_path / "users")
+    left = str(tmp_path / "left-behind")
+    # An earlier run registered its clone and deleted 'a', then stopped.
+    shallow_clone(spark, spark.read.parquet(source), left)
+    delete_where(spark, left, asset_equals("a"))
+    ensure_database(spark, "bob", str(tmp_path / "bob.db"))
+    ensure_table(spark, "bob.events", left, properties={CLONE_LOCATION_PROPERTY: left})
+    out = sandbox_clone_delete(spark, spark.read.parquet(source), users_root, user="bob").collect()
+    assert [tuple(r) for r in out] == [("bob", "b", 4, 3, 1, 1)]
+    assert not spark.catalog.databaseExists("bob")
+    assert os.path.isdir(left)

@@ -16,6 +16,7 @@ from tidemark.tables.catalog import (
     ensure_database,
     ensure_table,
     read_table,
+    table_properties,
 )
 from tidemark.tables.clones import asset_equals, delete_where, pick_delete_key, shallow_clone
 
@@ -46,20 +47,29 @@ def sandbox_clone_delete(
 
     The login's namespace is created if absent; in it a shallow clone of
     ``source`` is registered if absent, at a location under ``users_root``
-    named for the namespace. One asset (by default the least id) is deleted
+    named for the namespace (a clone table left by an earlier run is used
+    as it is). One asset (by default the least id) is deleted
     from the clone only; the clone is counted before and after, and the
     source's rows for the asset are counted afterwards to show it is intact.
     Finally the clone table and then the namespace are dropped, and the
-    clone's folder, made by this run, is removed; the source is untouched.
+    clone's folder is removed when this run made it; the source is untouched.
     """
     user = user if user is not None else session_user(spark)
     namespace = namespace_of(spark, user)
-    location = f"{users_root}/{namespace}/sandbox-{uuid.uuid4().hex[:12]}"
     name = f"{namespace}.{table}"
-    ensure_database(spark, namespace, f"{location}/{namespace}.db")
+    ensure_database(spark, namespace, f"{users_root}/{namespace}.db")
+    created = None
     try:
-        shallow_clone(spark, source, location)
-        ensure_table(spark, name, location, properties={CLONE_LOCATION_PROPERTY: location})
+        if spark.catalog.tableExists(name):
+            # A sandbox left by an earlier run is reused, as it exists.
+            location = table_properties(spark, name).get(CLONE_LOCATION_PROPERTY)
+            if location is None:
+                raise ValueError(f"{name} exists and is not a sandbox clone")
+        else:
+            location = f"{users_root}/{namespace}/sandbox-{uuid.uuid4().hex[:12]}"
+            created = location
+            shallow_clone(spark, source, location)
+            ensure_table(spark, name, location, properties={CLONE_LOCATION_PROPERTY: location})
         clone = read_table(spark, name)
         key = asset if asset is not None else pick_delete_key(clone)
         rows = []
@@ -72,5 +82,6 @@ def sandbox_clone_delete(
     finally:
         drop_table(spark, name)
         drop_database(spark, namespace)
-        storage.remove_own_dir(spark, location)
+        if created is not None:
+            storage.remove_own_dir(spark, created)
     return spark.createDataFrame(rows, SANDBOX_SCHEMA)
