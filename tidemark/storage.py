@@ -8,7 +8,6 @@ through the driver.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -39,11 +38,6 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_and_path(spark, path)
-    fs.mkdirs(hpath)
-
-
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Recursively remove a folder that the calling job created in this run."""
     fs, hpath = _fs_and_path(spark, path)
@@ -85,10 +79,3 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared work folder."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """The local file-system path of a 'file:' URI (for local-only helpers)."""
-    if path.startswith("file:"):
-        path = re.sub(r"^file:/+", "/", path)
-    return os.path.abspath(path)
