@@ -133,3 +133,22 @@ def test_stop_mid_run_then_restart_keeps_every_line_once(spark, tmp_path, zone):
     expected = _rows(clean_events(read_landing(spark, zone)))
     assert _rows(spark.table("silver.midrun")) == expected
     assert len(expected) == 6
+
+
+def test_admission_report_survives_source_log_compaction(spark, tmp_path):
+    root = str(tmp_path / "ingest-data")
+    # Twelve one-line files, one per micro-batch, so the source log compacts.
+    for i in range(12):
+        _land(root, 1 + i % 3, f"h{i:02d}.csv", [f"{i},{1569888000 + i},0.5,"])
+    recorder = MicroBatchRows("compacted")
+    spark.streams.addListener(recorder)
+    try:
+        query = _ingest(spark, tmp_path, root, "compacted", available_now=True, max_files_per_trigger=1, cluster_files=None)
+        await_drained(query, 600)
+        checkpoint = str(tmp_path / "ckpt-compacted")
+        rows = recorder.wait_for(committed_batches(spark, checkpoint))
+    finally:
+        spark.streams.removeListener(recorder)
+    assert any(name.endswith(".compact") for name in os.listdir(os.path.join(checkpoint, "sources", "0")))
+    report = micro_batch_admissions(spark, checkpoint, rows).collect()
+    assert [(r["batch_id"], r["files"], r["rows"]) for r in report] == [(b, 1, 1) for b in range(12)]
