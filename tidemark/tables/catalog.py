@@ -96,7 +96,3 @@ def drop_table(spark: SparkSession, name: str) -> None:
 def drop_database(spark: SparkSession, name: str) -> None:
     """Drop a namespace if present; a namespace that still holds tables refuses."""
     spark.sql(f"DROP DATABASE IF EXISTS {quote_identifier(name)}")
-
-
-def database_exists(spark: SparkSession, name: str) -> bool:
-    return bool(spark.catalog.databaseExists(name))
