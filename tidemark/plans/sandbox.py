@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tidemark.tables.catalog import (
 )
 from tidemark.tables.clones import asset_equals, delete_where, pick_delete_key, shallow_clone
 
+log = logging.getLogger(__name__)
+
 SANDBOX_SCHEMA = (
     "namespace string, asset string, rows_before bigint, rows_after bigint, "
     "removed bigint, source_matching bigint"
@@ -79,6 +82,7 @@ def sandbox_clone_delete(
             rows_after = read_table(spark, name).count()
             source_matching = source.where(asset_equals(key)).count()
             rows.append((namespace, key, rows_before, rows_after, rows_before - rows_after, source_matching))
+            log.info("sandbox %s: removed %d rows of asset %r", namespace, rows_before - rows_after, key)
     finally:
         drop_table(spark, name)
         drop_database(spark, namespace)

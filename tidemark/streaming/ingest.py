@@ -11,6 +11,7 @@ file sent again under a new name is appended again; nothing de-duplicates.
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 
@@ -23,6 +24,8 @@ from tidemark.operators.clean import clean_events
 from tidemark.sources.landing import read_landing_stream
 from tidemark.tables.catalog import ensure_database, ensure_table, split_table_name, table_location
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TABLE = "silver.events"
 DEFAULT_QUERY_NAME = "ingest_events"
 DEFAULT_TRIGGER = "15 seconds"
@@ -99,7 +102,13 @@ def start_ingest(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.toTable(table)
+    query = writer.toTable(table)
+    log.info(
+        "started stream %s: %s -> %s (%s), at most %d files a batch, %s",
+        query_name, landing_root, table, sink_location, max_files_per_trigger,
+        "available now" if available_now else f"every {trigger_interval}",
+    )
+    return query
 
 
 def await_drained(query: StreamingQuery, timeout_seconds: float = 600) -> None:
@@ -138,6 +147,7 @@ def stop_streams(spark: SparkSession, name: str | None = None) -> list[str]:
         if name is None or query.name == name:
             query.stop()
             stopped.append(query.name)
+            log.info("stopped stream %s", query.name)
     return stopped
 
 

@@ -27,6 +27,7 @@ the same metadata a file scan of the table would list.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -37,6 +38,8 @@ from pyspark.sql import types as T
 from tidemark import storage
 from tidemark.operators.select import pick_asset
 
+log = logging.getLogger(__name__)
+
 SCHEMA_DIR = "_schema"
 MANIFEST_DIR = "_manifest"
 DATA_DIR_PREFIX = "_data-"
@@ -112,6 +115,7 @@ def read_clone(spark: SparkSession, location: str) -> DataFrame:
 
 def _commit_version(spark: SparkSession, location: str, version: int, paths: list[str]) -> None:
     rows = [(p,) for p in sorted(set(paths))]
+    log.info("clone %s: committing version %d with %d files", location, version, len(rows))
     # One small file per version: the list is metadata of the table's files.
     (
         spark.createDataFrame(rows, _MANIFEST_SCHEMA)
@@ -188,6 +192,7 @@ def delete_where(spark: SparkSession, location: str, predicate: Column) -> DataF
         .collect()
     )
     hits = {storage.normalize_uri(r["path"]) for r in hit_rows}
+    log.info("clone %s: %d of %d files hold rows to delete", location, len(hits), len(paths))
     if not hits:
         return read_clone(spark, location)
     data_dir = f"{location}/{DATA_DIR_PREFIX}{uuid.uuid4().hex}"
