@@ -160,3 +160,16 @@ def test_late_reading_lag(spark, events):
 
     got = sorted((r["IngestDay"], r["lag_days"], r["rows"]) for r in late_reading_lag(events).collect())
     assert got == [(1, 0, 6), (2, 0, 1), (2, 1, 2), (3, 2, 1)]
+
+
+def test_town_year_prices(spark):
+    import datetime as dt2
+
+    from tidemark.operators import town_year_prices
+
+    # Sales are made up for the test.
+    t = dt2.datetime(2019, 3, 24, tzinfo=dt2.timezone.utc)
+    rows = [("BIG", 100, t), ("BIG", 300, t), ("BIG", 200, t), ("SMALL", 50, t), ("BIG", None, t), (None, 7, t)]
+    sales = spark.createDataFrame(rows, "town_city string, price_paid int, transaction_date timestamp")
+    got = sorted(map(tuple, town_year_prices(sales).collect()))
+    assert got == [("BIG", 2019, 3, 200.0, 200), ("SMALL", 2019, 1, 50.0, 50)]

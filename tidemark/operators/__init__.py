@@ -17,6 +17,7 @@ from tidemark.operators.quality import (
     null_field_report,
     repeated_readings,
 )
+from tidemark.operators.sales import town_year_prices
 from tidemark.operators.select import (
     EVENTS_PREVIEW_ORDER,
     for_asset,
@@ -46,4 +47,5 @@ __all__ = [
     "preview",
     "repeated_readings",
     "row_count",
+    "town_year_prices",
 ]
