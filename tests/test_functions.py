@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.functions import (
@@ -88,3 +90,37 @@ def test_asset_number_value(spark, text, value):
 def test_safe_identifier(spark, login, namespace):
     # Logins are made up for the test.
     assert _one(spark, safe_identifier("x"), login, "x string") == namespace
+
+
+# Field text drawn from number characters and what Java's parser also takes:
+# padding (ASCII, control and Unicode spaces), names, suffixes, hex, other digits.
+_PIECES = list("0123456789+-.eE xXpPdDfFNaIny\t\x01\x0b") + ["\u2003", "\u00a0", "１", "٣", "Infinity", "NaN", "0x1p3"]
+_FIELD = st.lists(st.sampled_from(_PIECES), max_size=6).map("".join)
+
+
+def _reference_double(text):
+    import re
+
+    pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return float(text) if text is not None and re.fullmatch(pattern, text) else None
+
+
+def _reference_long(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.one_of(st.none(), _FIELD), min_size=1, max_size=500))
+def test_number_rules_match_a_plain_reading_of_them(spark, texts):
+    from tidemark.functions import double_from_text, integer_from_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", double_from_text("t").alias("d"), integer_from_text("t").alias("i")).collect()
+    for row in got:
+        assert row["d"] == _reference_double(row["t"]), row["t"]
+        assert row["i"] == _reference_long(row["t"]), row["t"]
