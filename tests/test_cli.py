@@ -39,3 +39,18 @@ def test_ingest_report_clone_delete_from_the_command_line(spark, tmp_path, lande
 def test_unknown_job_is_rejected():
     with pytest.raises(SystemExit):
         run(["compact"])
+
+
+def test_sandbox_and_namespaces_from_the_command_line(spark, tmp_path, landed):
+    table = "silver.cli_sandbox"
+    run(["ingest", "--landing", landed, "--checkpoint", str(tmp_path / "ck"), "--table", table,
+         "--location", str(tmp_path / "events"), "--query-name", "cli_sandbox_ingest", "--available-now"], spark)
+    # The login is made up for the test.
+    out = run(["sandbox", "--table", table, "--user", "cli.user@x.test", "--users-root", str(tmp_path / "users")], spark)
+    assert [tuple(r) for r in out.collect()] == [("cli_user_x_test", "1", 3, 1, 2, 2)]
+    users = str(tmp_path / "users.parquet")
+    spark.createDataFrame([("Ann.B@x.test",), ("ann_b_x_test",)], "user_name string").write.parquet(users)
+    report = run(["namespaces", "--users", users, "--location-root", str(tmp_path / "ns")], spark).collect()
+    assert [tuple(r) for r in report] == [("ann_b_x_test", 2)]
+    assert spark.catalog.databaseExists("ann_b_x_test")
+    spark.sql("DROP DATABASE ann_b_x_test")
