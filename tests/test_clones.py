@@ -178,3 +178,9 @@ def test_sandbox_reuses_a_clone_left_by_an_interrupted_run(spark, source, tmp_pa
     assert [tuple(r) for r in out] == [("bob", "b", 4, 3, 1, 1)]
     assert not spark.catalog.databaseExists("bob")
     assert os.path.isdir(left)
+
+
+def test_table_files_are_absolute_paths_that_exist(spark, source, tmp_path):
+    rows = table_files(spark, source).collect()
+    assert rows and all(os.path.isabs(r["path"]) and os.path.isfile(r["path"]) for r in rows)
+    assert spark.read.parquet(*[r["path"] for r in rows]).count() == 5

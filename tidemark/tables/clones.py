@@ -250,7 +250,8 @@ def _table_input_files(spark: SparkSession, location: str) -> list[str]:
 def table_files(spark: SparkSession, location: str) -> DataFrame:
     """The committed data files stored under a table or clone location.
 
-    For a clone these are the files of its current version that live under
+    ``path`` is absolute: a plain path for local files, a URI elsewhere. For
+    a clone these are the files of its current version that live under
     its own location (a fresh shallow clone has none). For a table written by
     a streaming sink, the sink's commit log decides, so files of failed
     batches are left out. Sizes and times come from a metadata-only listing.
@@ -268,7 +269,8 @@ def table_files(spark: SparkSession, location: str) -> DataFrame:
         spark.read.format("binaryFile")
         .load(paths)
         .select(
-            F.col("path"),
+            # Local files as plain absolute paths; other file systems keep their URI.
+            F.regexp_replace("path", "^file:(//)?", "").alias("path"),
             F.col("length").alias("bytes"),
             F.col("modificationTime").alias("modified"),
         )
