@@ -100,6 +100,7 @@ def start_ingest(
         .outputMode("append")
         .queryName(query_name)
         .option("checkpointLocation", checkpoint)
+        .option("compression", storage.PARQUET_CODEC)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     query = writer.toTable(table)

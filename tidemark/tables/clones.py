@@ -159,7 +159,7 @@ def deep_clone(spark: SparkSession, source: DataFrame, location: str) -> DataFra
     """
     if not clone_exists(spark, location):
         data_dir = f"{location}/{DATA_DIR_PREFIX}{uuid.uuid4().hex}"
-        source.write.mode("errorifexists").parquet(data_dir)
+        source.write.mode("errorifexists").option("compression", storage.PARQUET_CODEC).parquet(data_dir)
         _init_clone(spark, location, source.schema, _written_files(spark, data_dir, source.schema))
     return read_clone(spark, location)
 
@@ -197,7 +197,7 @@ def delete_where(spark: SparkSession, location: str, predicate: Column) -> DataF
         return read_clone(spark, location)
     data_dir = f"{location}/{DATA_DIR_PREFIX}{uuid.uuid4().hex}"
     survivors = spark.read.schema(schema).parquet(*sorted(hits)).where(~_matches(predicate))
-    survivors.write.mode("errorifexists").parquet(data_dir)
+    survivors.write.mode("errorifexists").option("compression", storage.PARQUET_CODEC).parquet(data_dir)
     kept = [p for p in paths if p not in hits]
     _commit_version(spark, location, _next_version(spark, location), kept + _written_files(spark, data_dir, schema))
     return read_clone(spark, location)
