@@ -1,7 +1,8 @@
 """Stream landed reading files into the cleaned events table.
 
-The stream is a stateless projection: each new file is parsed with the
-declared schema, cleaned, and appended by Spark's Parquet file sink. The
+The stream is stateless: each new file is parsed with the declared schema,
+cleaned, grouped by asset into a few files per micro-batch, and appended by
+Spark's Parquet file sink (Zstandard-compressed). The
 sink and the checkpoint together give exactly-once appends: a micro-batch
 is visible only once it is recorded in the sink's commit log, a restart on
 the same checkpoint resumes after the last committed batch, and a batch cut
@@ -67,11 +68,12 @@ def start_ingest(
     """Start the named ingest stream from ``landing_root`` into ``table``.
 
     The namespace (at ``database_location``, else in the warehouse) and the
-    unpartitioned table (at ``location``) are created if absent. Micro-batches admit at most
-    ``max_files_per_trigger`` files and fire every ``trigger_interval``; with
-    ``available_now`` the stream backfills every file present, in capped
-    batches, and then stops by itself. Unknown source options are rejected
-    before anything starts. Returns at once; the caller waits or stops.
+    unpartitioned table (at ``location``) are created if absent.
+    Micro-batches admit at most ``max_files_per_trigger`` files and fire
+    every ``trigger_interval``; with ``available_now`` the stream backfills
+    every file present, in capped batches, and then stops by itself.
+    Unknown source options are rejected before anything starts. Returns at
+    once; the caller waits or stops.
 
     Each micro-batch is hash-partitioned by asset id into ``cluster_files``
     output files, so every asset's rows of a batch sit in one file. A clone
