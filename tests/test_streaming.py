@@ -152,3 +152,15 @@ def test_admission_report_survives_source_log_compaction(spark, tmp_path):
     assert any(name.endswith(".compact") for name in os.listdir(os.path.join(checkpoint, "sources", "0")))
     report = micro_batch_admissions(spark, checkpoint, rows).collect()
     assert [(r["batch_id"], r["files"], r["rows"]) for r in report] == [(b, 1, 1) for b in range(12)]
+
+
+def test_processed_files_can_be_archived_out_of_the_landing_zone(spark, tmp_path, zone):
+    archive = str(tmp_path / "archive")
+    query = _ingest(
+        spark, tmp_path, zone, "archived", available_now=True, max_files_per_trigger=2,
+        source_options={"cleanSource": "archive", "sourceArchiveDir": archive},
+    )
+    await_drained(query, 300)
+    assert spark.table("silver.archived").count() == 5
+    archived = [n for _, _, names in os.walk(archive) for n in names if n.endswith(".csv")]
+    assert archived, "committed batches move their files to the archive"
