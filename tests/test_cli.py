@@ -18,7 +18,8 @@ def landed(tmp_path):
 def test_ingest_report_clone_delete_from_the_command_line(spark, tmp_path, landed):
     table = "silver.cli_events"
     run(["ingest", "--landing", landed, "--checkpoint", str(tmp_path / "ck"), "--table", table,
-         "--location", str(tmp_path / "events"), "--query-name", "cli_ingest", "--available-now"], spark)
+         "--location", str(tmp_path / "events"), "--query-name", "cli_ingest", "--available-now",
+         "--cluster-files", "2", "--archive-dir", str(tmp_path / "archive")], spark)
     out = str(tmp_path / "daily")
     run(["daily", "--table", table, "--output", out], spark)
     daily = sorted(map(tuple, spark.read.parquet(out).collect()))

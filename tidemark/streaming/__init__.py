@@ -1,6 +1,7 @@
 """Structured Streaming ingest of the landing zone."""
 
 from tidemark.streaming.ingest import (
+    DEFAULT_CLUSTER_FILES,
     DEFAULT_MAX_FILES_PER_TRIGGER,
     DEFAULT_QUERY_NAME,
     DEFAULT_TABLE,
@@ -16,6 +17,7 @@ from tidemark.streaming.ingest import (
 )
 
 __all__ = [
+    "DEFAULT_CLUSTER_FILES",
     "DEFAULT_MAX_FILES_PER_TRIGGER",
     "DEFAULT_QUERY_NAME",
     "DEFAULT_TABLE",
