@@ -56,12 +56,13 @@ def test_clean_keeps_directory_values_of_late_readings(spark, tmp_path):
 
 def test_partitions_count_header_only_files(spark, tmp_path):
     root = _zone(tmp_path)
+    write_file(f"{root}/year=2019/month=10/day=04/d.csv", "asset,ts,value,comments\r\n")
     got = {
         (r["day"], r["files"], r["rows"])
         for r in landing_partitions(spark, root, read_landing(spark, root)).collect()
     }
-    assert got == {(2, 2, 5), (3, 1, 1)}
-    assert landing_file_list(spark, root).count() == 3
+    assert got == {(2, 2, 5), (3, 1, 1), (4, 1, 0)}
+    assert landing_file_list(spark, root).count() == 4
 
 
 def test_write_landing_round_trips_text_and_moves_late_rows(spark, tmp_path):
