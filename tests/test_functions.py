@@ -98,14 +98,14 @@ _PIECES = list("0123456789+-.eE xXpPdDfFNaIny\t\x01\x0b") + ["\u2003", "\u00a0",
 _FIELD = st.lists(st.sampled_from(_PIECES), max_size=6).map("".join)
 
 
-def _reference_double(text):
+def _expected_double(text):
     import re
 
     pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
     return float(text) if text is not None and re.fullmatch(pattern, text) else None
 
 
-def _reference_long(text):
+def _expected_long(text):
     import re
 
     if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
@@ -122,5 +122,5 @@ def test_number_rules_match_a_plain_reading_of_them(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", double_from_text("t").alias("d"), integer_from_text("t").alias("i")).collect()
     for row in got:
-        assert row["d"] == _reference_double(row["t"]), row["t"]
-        assert row["i"] == _reference_long(row["t"]), row["t"]
+        assert row["d"] == _expected_double(row["t"]), row["t"]
+        assert row["i"] == _expected_long(row["t"]), row["t"]
