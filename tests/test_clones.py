@@ -184,3 +184,17 @@ def test_table_files_are_absolute_paths_that_exist(spark, source, tmp_path):
     rows = table_files(spark, source).collect()
     assert rows and all(os.path.isabs(r["path"]) and os.path.isfile(r["path"]) for r in rows)
     assert spark.read.parquet(*[r["path"] for r in rows]).count() == 5
+
+
+def test_sorted_deep_clone_keeps_rows_and_orders_each_file(spark, source, tmp_path):
+    import pyarrow.parquet as pq
+
+    location = str(tmp_path / "sorted")
+    clone = deep_clone(spark, spark.read.parquet(source), location, sort_within=("AssetNumber", "EventTs"))
+    assert sorted(map(tuple, clone.collect()), key=repr) == sorted(
+        map(tuple, spark.read.parquet(source).collect()), key=repr
+    )
+    for row in table_files(spark, location).collect():
+        ids = pq.read_table(row["path"], columns=["AssetNumber"]).column(0).to_pylist()
+        present = [i for i in ids if i is not None]
+        assert present == sorted(present) and ids[: ids.count(None)] == [None] * ids.count(None)

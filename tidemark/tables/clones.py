@@ -150,16 +150,23 @@ def shallow_clone(spark: SparkSession, source: DataFrame, location: str) -> Data
     return read_clone(spark, location)
 
 
-def deep_clone(spark: SparkSession, source: DataFrame, location: str) -> DataFrame:
+def deep_clone(
+    spark: SparkSession, source: DataFrame, location: str, sort_within: tuple[str, ...] = ()
+) -> DataFrame:
     """Clone a table by copying all of its rows into the clone's location.
 
     The copy is an ordinary parallel Parquet write, so the clone keeps its
-    rows when the source's files are later deleted or rewritten. An existing
-    clone at ``location`` is returned unchanged.
+    rows when the source's files are later deleted or rewritten. Small
+    source files are packed into larger scan splits, so the copy also has
+    fewer, larger files. ``sort_within`` sorts each written file (a local
+    sort, no shuffle) so its row-group statistics let lookups on those
+    columns skip data. An existing clone at ``location`` is returned
+    unchanged.
     """
     if not clone_exists(spark, location):
         data_dir = f"{location}/{DATA_DIR_PREFIX}{uuid.uuid4().hex}"
-        source.write.mode("errorifexists").option("compression", storage.PARQUET_CODEC).parquet(data_dir)
+        rows = source.sortWithinPartitions(*sort_within) if sort_within else source
+        rows.write.mode("errorifexists").option("compression", storage.PARQUET_CODEC).parquet(data_dir)
         _init_clone(spark, location, source.schema, _written_files(spark, data_dir, source.schema))
     return read_clone(spark, location)
 
