@@ -15,8 +15,8 @@ from tidemark.tables.catalog import (
     drop_database,
     drop_table,
     ensure_database,
-    ensure_table,
     read_table,
+    register_clone,
     table_properties,
 )
 from tidemark.tables.clones import asset_equals, delete_where, pick_delete_key, shallow_clone
@@ -72,7 +72,7 @@ def sandbox_clone_delete(
             location = f"{users_root}/{namespace}/sandbox-{uuid.uuid4().hex[:12]}"
             created = location
             shallow_clone(spark, source, location)
-            ensure_table(spark, name, location, properties={CLONE_LOCATION_PROPERTY: location})
+            register_clone(spark, name, location)
         clone = read_table(spark, name)
         key = asset if asset is not None else pick_delete_key(clone)
         rows = []

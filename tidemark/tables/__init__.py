@@ -6,6 +6,7 @@ from tidemark.tables.catalog import (
     ensure_database,
     ensure_table,
     read_table,
+    register_clone,
     table_location,
 )
 from tidemark.tables.clones import (
@@ -31,6 +32,7 @@ __all__ = [
     "isolation_report",
     "read_clone",
     "read_table",
+    "register_clone",
     "shallow_clone",
     "table_files",
     "table_location",

@@ -78,6 +78,15 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
+def register_clone(spark: SparkSession, name: str, location: str) -> None:
+    """Name the clone kept at ``location`` in the catalog, if the name is free.
+
+    The entry points at the clone's location and records it as a table
+    property; ``read_table(name)`` then reads the clone's current files.
+    """
+    ensure_table(spark, name, location, properties={CLONE_LOCATION_PROPERTY: location})
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a table or of a clone registered under a name."""
     from tidemark.tables.clones import read_clone
