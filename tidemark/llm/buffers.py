@@ -115,3 +115,8 @@ class Fingerprints:
     def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:stop]``; equal pieces have equal hashes."""
         return mix((self._sums[stops] - self._sums[starts]) * self._down[starts])
+
+    def rolling(self, width: int) -> np.ndarray:
+        """Hashes of all pieces of ``width`` bytes, in order of their start."""
+        count = max(0, len(self._sums) - width)
+        return mix((self._sums[width:] - self._sums[:count]) * self._down[:count])

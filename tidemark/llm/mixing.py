@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.running import ROWS_PER_BUCKET, shuffle_position, with_running_total
-from tidemark.llm.tables import keep, read_table
+from tidemark.llm.tables import hint_if_small, keep, read_table
 
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
@@ -69,7 +69,7 @@ def mix_plan(docs: DataFrame, budget: float | None = None, seed: int = SEED) ->
     of = targets.withColumnRenamed("source", "_source")
     timed = keep(
         running.filter("size > 0")
-        .join(F.broadcast(of) if _is_small(targets) else of, F.col("source").eqNullSafe(F.col("_source")))
+        .join(hint_if_small(of), F.col("source").eqNullSafe(F.col("_source")))
         .filter("target > 0")
         .select(
             "source",
@@ -99,10 +99,6 @@ def mix_plan(docs: DataFrame, budget: float | None = None, seed: int = SEED) ->
     ).select(F.col("_source").alias("source"), "source_size", "target", "full", "last_position")
 
 
-def _is_small(targets: DataFrame, rows: int = 100_000) -> bool:
-    return targets.count() <= rows
-
-
 def _cut(timed: DataFrame, budget: float) -> float:
     """The latest finish time at which the words in order of it fit the budget.
 
@@ -132,7 +128,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame
     position = shuffle_position(F.col("doc_id"), seed)
     more = F.coalesce(position <= F.col("last_position"), F.lit(False)).cast("int")
     return (
-        docs.join(F.broadcast(of) if _is_small(plan) else of, F.col("source").eqNullSafe(F.col("_source")))
+        docs.join(hint_if_small(of), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", F.coalesce(F.col("full"), F.lit(0)) + more)
         .drop("_source", "full", "last_position")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.buffers import Fingerprints, byte_table, lower_table, mix, text_slices, word_spans
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import keep, read_table
+from tidemark.llm.tables import hint_if_small, keep, read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -22,7 +22,7 @@ REGISTERS = BANDS * ROWS
 BASE = 1.001
 #: Estimates are this far off at most (5 standard deviations at 80 %).
 MARGIN = 0.13
-#: Members of a bucket that are compared in one go; larger buckets are split.
+#: Members of a group that are compared in one go; larger groups are split.
 BLOCK = 1000
 WORD_BYTES = ~byte_table([(0x20, 0x20), (0x09, 0x0D)])
 LOWER = lower_table()
@@ -116,75 +116,149 @@ def estimate_similarity(
     return similarity[np.arange(len(a)), likelihood.argmax(axis=1)]
 
 
-def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links that join each connected group once, and the group of each member."""
-    group, ends = np.full(len(linked), -1), [(np.zeros(0, np.int64),) * 2]
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the members of each connected group, one fewer than members."""
+    left, ends = np.ones(len(linked), bool), [(np.zeros(0, np.int64),) * 2]
     for root in range(len(linked)):
         front = np.array([root])
-        if group[root] >= 0:
+        if not left[root]:
             continue
-        group[root] = root
+        left[root] = False
         while len(front):
-            new = np.flatnonzero((group < 0) & linked[front].any(axis=0))
+            new = np.flatnonzero(left & linked[front].any(axis=0))
             ends.append((front[linked[np.ix_(front, new)].argmax(axis=0)], new))
-            group[new] = root
+            left[new] = False
             front = new
-    return np.concatenate([e[0] for e in ends]), np.concatenate([e[1] for e in ends]), group
+    return np.concatenate([e[0] for e in ends]), np.concatenate([e[1] for e in ends])
 
 
-def likely_links(sketches: np.ndarray, sizes: np.ndarray, sure: float, likely: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a bucket's members worth an exact check.
+def likely_links(
+    sketches: np.ndarray, sizes: np.ndarray, first: np.ndarray, likely: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all members of a bucket whose sketches look similar.
 
-    Members that are surely similar are joined by a spanning forest instead of
-    all their pairs; likely pairs are listed where the forest doesn't join them.
+    ``first`` has the first member of each bucket and the end. Every member is
+    compared with its bucket's first one. Only where that leaves some out are
+    the bucket's members compared with each other.
     """
-    members = len(sketches)
-    estimates = np.zeros((members, members))
-    for i in range(members - 1):
-        others = np.arange(i + 1, members)
-        same = (sketches[others] == sketches[i]).mean(axis=1)
-        near = others[same > likely - 0.15]
-        if len(near):
-            one = np.broadcast_to(sketches[i], (len(near), sketches.shape[1]))
-            estimates[i, near] = estimate_similarity(one, sketches[near], np.full(len(near), sizes[i]), sizes[near])
-    estimates = np.maximum(estimates, estimates.T)
-    a, b, group = _forest(estimates >= sure)
-    more = np.argwhere(np.triu(estimates >= likely) & (group[:, None] != group))
-    return np.concatenate([a, more[:, 0]]), np.concatenate([b, more[:, 1]])
-
-
-def _compare(likely: float, sure: float):
-    def compare(_: tuple, members: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(members.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        ids, sizes = members.column("id").to_numpy(), members.column("size").to_numpy()
-        a, b = likely_links(data, sizes.astype(float), sure, likely)
-        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+
+    def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        near = np.flatnonzero((sketches[a] == sketches[b]).mean(axis=1) > likely - 0.2)
+        found = np.zeros(len(a), bool)
+        found[near] = estimate_similarity(sketches[a[near]], sketches[b[near]], sizes[a[near]], sizes[b[near]]) >= likely
+        return found
+
+    count = np.diff(first)
+    head = np.repeat(first[:-1], count)
+    members = np.arange(len(head))
+    joined = similar(head, members)
+    left_out = np.add.reduceat(~joined, first[:-1]) if len(count) else count
+    simple = (left_out == 0) | (count == 2)
+    star = np.flatnonzero(joined & (members != head) & simple[np.repeat(np.arange(len(count)), count)])
+    links = [(head[star], star)]
+    for k in np.flatnonzero(~simple):
+        a, b = np.triu_indices(count[k], 1)
+        near = np.zeros((count[k], count[k]), bool)
+        step = 100_000  # pairs at a time
+        for i in range(0, len(a), step):
+            near[a[i : i + step], b[i : i + step]] = similar(first[k] + a[i : i + step], first[k] + b[i : i + step])
+        a, b = _forest(near | near.T)
+        links.append((first[k] + a, first[k] + b))
+    return np.concatenate([x[0] for x in links]), np.concatenate([x[1] for x in links])
+
+
+def _compare_sketches(likely: float):
+    """Links between the members of buckets, which arrive one bucket after another."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        data = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        ids = rows.column("id").to_numpy()
+        sizes = rows.column("size").to_numpy().astype(float)
+        a, b = likely_links(data, sizes, _bucket_starts(rows), likely)
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([waiting, rows]) if waiting else rows
+            last = int(_bucket_starts(rows)[-2]) if len(rows) else 0  # this bucket may go on
+            waiting = rows.slice(last)
+            if last:
+                yield links(rows.slice(0, last))
+        if waiting:
+            yield links(waiting)
 
     return compare
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that share a band and look similar enough by their sketches."""
-    width = 2 * ROWS
-    bands = F.array(*(F.xxhash64(F.substring("sketch", k * width + 1, width), F.lit(k)) for k in range(BANDS)))
-    banded = sets.select("id", F.explode(bands).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    # A bucket of several blocks is compared block by block, each pair of blocks
-    # in a task of its own. The block number follows from the id's hash.
+def _bucket_starts(rows: pa.Table) -> np.ndarray:
+    keys = np.stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
+    new = np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True]])
+    return np.flatnonzero(new)
+
+
+def _with_cells(members: DataFrame, group: str) -> DataFrame:
+    """Cut large groups of (id, ``group``) into blocks and put each pair of blocks in a cell.
+
+    Groups with one member are left out. All pairs of a group's members meet in
+    some cell, and a cell has about two blocks of members at most.
+    """
+    sizes = members.groupBy(group).agg(F.count("*").alias("members")).filter("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK)
     own = F.pmod(F.xxhash64("id"), blocks)
     cells = F.transform(
         F.sequence(F.lit(0).cast("long"), blocks - 1),
         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
     )
-    crowded = keep(banded.join(shared, "bucket").select("id", "bucket", F.inline(cells)), "buckets")
-    likely = percent / 100 - MARGIN
-    return (
+    return members.join(sizes, group).select("id", group, F.inline(cells))
+
+
+def _families(sets: DataFrame, likely: float) -> DataFrame:
+    """Groups of sets (id, component) that keep all similar pairs together.
+
+    Sets meet in the buckets of their bands, where their sketches are compared.
+    """
+    width = 2 * ROWS
+    bands = F.array(*(F.xxhash64(F.substring("sketch", k * width + 1, width), F.lit(k)) for k in range(BANDS)))
+    crowded = keep(_with_cells(sets.select("id", F.explode(bands).alias("bucket")), "bucket"), "buckets")
+    links = (
         crowded.join(sets.select("id", "size", "sketch"), "id")
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(_compare(likely, min(percent / 100 + MARGIN, 0.99)), "a long, b long")
-        .distinct()
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
+        .mapInArrow(_compare_sketches(likely), "a long, b long")
     )
+    return connected_components(links)
+
+
+def _exact_links(percent: int):
+    """Links between sets of one cell whose similarity is high enough, as a spanning forest."""
+
+    def links(members: pa.Table) -> pa.Table:
+        ids = members.column("id").to_numpy()
+        lists = members.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        several = times > 1
+        use = several[column.ravel()]
+        owner, column = owner[use], (np.cumsum(several) - 1)[column.ravel()[use]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        shared = np.zeros((len(ids), len(ids)), np.float32)
+        width = 4096  # shingles at a time
+        for at in range(0, int(several.sum()), width):
+            low, high = np.searchsorted(column, [at, at + width])
+            holds = np.zeros((len(ids), width), np.float32)
+            holds[owner[low:high], column[low:high] - at] = 1
+            shared += holds @ holds.T
+        union = sizes[:, None] + sizes - shared
+        near = shared * 100 >= union * percent
+        np.fill_diagonal(near, False)
+        a, b = _forest(near)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return links
 
 
 def group_near_duplicates(
@@ -200,8 +274,9 @@ def group_near_duplicates(
     ASCII white space, with A-Z in lower case. Two documents are linked when
     their sets' Jaccard similarity is at least ``percent``; ``component_id`` is
     the least key that links lead to. Equal sets are joined first. The others
-    are sketched, banded, compared by the sketches' joint likelihood, and what
-    looks similar is checked on the full sets.
+    are sketched and meet in the buckets of their bands, where the sketches'
+    joint likelihood joins them into families; inside a family the links are
+    confirmed on the full sets.
 
     NULL and blank texts have an empty set and are linked with nothing.
     Repeated rows each keep their row. An empty table gives an empty result.
@@ -212,18 +287,11 @@ def group_near_duplicates(
     sketched = keep(source.mapInArrow(_sketches(words), columns), "sketches")
     classes = keep(sketched.filter("size > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id")), "equal-sets")
     sets = sketched.join(classes.select("id"), "id").dropDuplicates(["id"])
-    pairs = keep(_candidates(keep(sets, "sets"), percent), "pairs")
-
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = keep(source.join(paired, "id").dropDuplicates(["id"]).mapInArrow(_full_sets(words), "id long, shingles array<long>"), "full-sets")
-    shared = F.size(F.array_intersect("x.shingles", "y.shingles")).cast("long")
-    union = F.size("x.shingles") + F.size("y.shingles") - shared
-    links = (
-        pairs.join(full.alias("x"), F.col("a") == F.col("x.id"))
-        .join(full.alias("y"), F.col("b") == F.col("y.id"))
-        .filter(shared * 100 >= union * percent)
-        .select("a", "b")
-    )
+    families = keep(_families(keep(sets, "sets"), percent / 100 - MARGIN), "families")
+    cells = _with_cells(families.select("id", "component").union(families.selectExpr("component", "component")).distinct(), "component")
+    texts = source.join(hint_if_small(keep(cells.select("id").distinct(), "members")), "id")
+    full = texts.mapInArrow(_full_sets(words), "id long, shingles array<long>")
+    links = cells.join(full, "id").groupBy("component", "low", "high").applyInArrow(_exact_links(percent), "a long, b long")
     found = connected_components(links)
     classes = classes.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     return sketched.join(classes, ["set_a", "set_b"], "left").select(

@@ -6,6 +6,7 @@ import atexit
 import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.storage import PARQUET_CODEC, new_work_dir, remove_own_dir
 
@@ -29,6 +30,11 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hint_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A kept table of ids or short rows, marked for broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     # The session may have ended already; its folder is then left in place.
     with contextlib.suppress(Exception):
