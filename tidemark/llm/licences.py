@@ -43,7 +43,11 @@ LICENCES: dict[str, tuple[str, ...]] = {
 }
 
 #: Lines that name the holder, not the terms.
-HOLDER_LINE = r"(?im)^\W*(copyright\b|\(c\)|©)[^\r\n]*$|^\W*all rights reserved\W*$"
+HOLDER_LINE = (
+    r"(?im)^\W*(copyright\b|\(c\)|©)[^\r\n]*\d{4}[^\r\n]*$"
+    r"|^\W*copyright\W*(\(c\)|©)[^\r\n]*$"
+    r"|^\W*all rights reserved\W*$"
+)
 #: Spellings to treat as one.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non commercial": "noncommercial"}
 
