@@ -27,11 +27,3 @@ def spark():
 def tables_root():
     """Folder holding sf0.001, sf0.01 and sf0.1 of the shared tables."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def write_file(path, text):
-    """Write text exactly as given (line ends included) and return the path."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8", newline="") as f:
-        f.write(text)
-    return path

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import write_file
+from landed_files import write_file
 from tidemark.cli import run
 
 
@@ -19,7 +19,7 @@ def test_ingest_report_clone_delete_from_the_command_line(spark, tmp_path, lande
     table = "silver.cli_events"
     run(["ingest", "--landing", landed, "--checkpoint", str(tmp_path / "ck"), "--table", table,
          "--location", str(tmp_path / "events"), "--query-name", "cli_ingest", "--available-now",
-         "--cluster-files", "2", "--archive-dir", str(tmp_path / "archive")], spark)
+         "--archive-dir", str(tmp_path / "archive")], spark)
     out = str(tmp_path / "daily")
     run(["daily", "--table", table, "--output", out], spark)
     daily = sorted(map(tuple, spark.read.parquet(out).collect()))

@@ -131,7 +131,7 @@ def test_sandbox_routine_reports_and_cleans_up(spark, source, tmp_path):
 
 
 def test_clustered_ingest_lets_a_delete_rewrite_few_files(spark, tmp_path):
-    from conftest import write_file
+    from landed_files import write_file
     from tidemark.streaming import await_drained, start_ingest
 
     root = str(tmp_path / "ingest-data")
@@ -140,9 +140,14 @@ def test_clustered_ingest_lets_a_delete_rewrite_few_files(spark, tmp_path):
         lines = "".join(f"{a},{1569888000 + f * 100 + a},0.5,\n" for a in range(10, 18))
         write_file(f"{root}/year=2019/month=10/day=01/f{f}.csv", "asset,ts,value,comments\n" + lines)
     location = str(tmp_path / "events")
-    query = start_ingest(spark, root, str(tmp_path / "ckpt"), table="silver.clustered", location=location,
-                         query_name="clustered", available_now=True, cluster_files=4)
-    await_drained(query, 300)
+    # So few rows would otherwise be joined into a single file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        query = start_ingest(spark, root, str(tmp_path / "ckpt"), table="silver.clustered", location=location,
+                             query_name="clustered", available_now=True)
+        await_drained(query, 300)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     source = spark.read.parquet(location)
     assert source.count() == 32
     clone = str(tmp_path / "clone")
@@ -154,6 +159,35 @@ def test_clustered_ingest_lets_a_delete_rewrite_few_files(spark, tmp_path):
     assert rewritten == 1 and shared >= 2
 
 
+@pytest.mark.parametrize("folder", ["with space", "100% sure", "a%20b"])
+def test_clone_delete_and_file_list_work_on_any_path(spark, source, tmp_path, folder):
+    moved = str(tmp_path / folder / "events")
+    spark.read.parquet(source).write.parquet(moved)
+    for make in (shallow_clone, deep_clone):
+        clone = str(tmp_path / folder / make.__name__)
+        assert make(spark, spark.read.parquet(moved), clone).count() == 5
+        assert delete_where(spark, clone, asset_equals("a")).count() == 4
+        assert table_files(spark, clone).count() >= 1
+    assert table_files(spark, moved).count() >= 1
+
+
+def test_selection_of_rows_is_no_source_for_a_shallow_clone(spark, source, tmp_path):
+    with pytest.raises(ValueError, match="whole table"):
+        shallow_clone(spark, spark.read.parquet(source).where(asset_equals("a")), str(tmp_path / "clone"))
+
+
+def test_sandbox_leaves_tables_of_the_user_alone(spark, source, tmp_path):
+    spark.sql(f"CREATE DATABASE carol LOCATION '{tmp_path}/carol.db'")
+    spark.range(2).write.saveAsTable("carol.events")
+    with pytest.raises(ValueError, match="not a sandbox clone"):
+        sandbox_clone_delete(spark, spark.read.parquet(source), str(tmp_path / "users"), user="carol")
+    assert spark.table("carol.events").count() == 2
+    # With another table in the namespace the routine works, and the namespace stays.
+    out = sandbox_clone_delete(spark, spark.read.parquet(source), str(tmp_path / "users"), user="carol", table="copy")
+    assert out.first()["removed"] == 1 and spark.table("carol.events").count() == 2
+    spark.sql("DROP DATABASE carol CASCADE")
+
+
 def test_uncommitted_version_left_by_a_crash_is_skipped(spark, source, tmp_path):
     location = str(tmp_path / "clone")
     shallow_clone(spark, spark.read.parquet(source), location)

@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import double_from_text
 from tidemark.functions import (
     asset_number_value,
     epoch_to_date_key,
@@ -124,3 +125,8 @@ def test_number_rules_match_a_plain_reading_of_them(spark, texts):
     for row in got:
         assert row["d"] == _expected_double(row["t"]), row["t"]
         assert row["i"] == _expected_long(row["t"]), row["t"]
+
+
+def test_number_too_large_for_a_double_is_null(spark):
+    rows = spark.createDataFrame([("1e400",), ("-1e400",), ("1.5e300",)], "t string").select(double_from_text("t").alias("r"))
+    assert [r["r"] for r in rows.collect()] == [None, None, 1.5e300]

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import write_file
+from landed_files import write_file
 from tidemark.operators import clean_events, landing_partitions
 from tidemark.sources import landing_file_list, read_landing, write_landing
 

@@ -3,7 +3,7 @@ import datetime as dt
 import duckdb
 from pyspark.sql import functions as F
 
-from conftest import write_file
+from landed_files import write_file
 from tidemark.plans.users import (
     LOGIN_NAMESPACES_SQL,
     NAMESPACE_LOGINS_SQL,

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import write_file
+from landed_files import write_file
 from tidemark.operators import clean_events
 from tidemark.sources import read_landing, read_landing_stream
 from tidemark.streaming import (
@@ -89,7 +89,20 @@ def test_unknown_source_options_are_rejected_before_start(spark, tmp_path, zone)
         read_landing_stream(spark, zone, options={"maxFilesPerTriger": "5"})
     with pytest.raises(ValueError):
         read_landing_stream(spark, zone, max_files_per_trigger=0)
-    assert not spark.catalog.tableExists("silver.never")
+    with pytest.raises(ValueError, match="maxFilesPerTriger"):
+        start_ingest(spark, zone, str(tmp_path / "never"), table="silver.never", source_options={"maxFilesPerTriger": "5"})
+    assert not spark.catalog.tableExists("silver.never") and not os.path.exists(tmp_path / "never")
+
+
+def test_new_files_with_old_modification_times_are_read(spark, tmp_path, zone):
+    await_drained(_ingest(spark, tmp_path, zone, "aged", available_now=True), 300)
+    before = spark.table("silver.aged").count()
+    _land(zone, 5, "new.csv", ["9,1570147200,9.5,"])
+    _land(zone, 5, "old.csv", ["9,1570147201,9.5,"])
+    old = next(os.path.join(d, "old.csv") for d, _, names in os.walk(zone) if "old.csv" in names)
+    os.utime(old, (1_000_000_000, 1_000_000_000))
+    await_drained(_ingest(spark, tmp_path, zone, "aged", available_now=True), 300)
+    assert spark.table("silver.aged").count() == before + 2
 
 
 def test_new_checkpoint_on_a_filled_table_is_refused(spark, tmp_path, zone):
@@ -116,7 +129,7 @@ def test_batch_of_header_only_files_appends_nothing(spark, tmp_path):
     from tidemark.tables import table_files
 
     files = [r["path"] for r in table_files(spark, str(tmp_path / "table-hollow")).collect()]
-    assert spark.read.parquet(*files).count() == 0 if files else True
+    assert sum(spark.read.parquet(f).count() for f in files) == 0
 
 
 def test_stop_mid_run_then_restart_keeps_every_line_once(spark, tmp_path, zone):
@@ -126,7 +139,7 @@ def test_stop_mid_run_then_restart_keeps_every_line_once(spark, tmp_path, zone):
     first = _ingest(spark, tmp_path, zone, "midrun", available_now=True, max_files_per_trigger=1)
     await_committed_batches(spark, first, checkpoint, 2, 300)
     stop_streams(spark, "midrun")
-    assert committed_batches(spark, checkpoint) < 5 or not first.isActive
+    assert 2 <= committed_batches(spark, checkpoint) and not first.isActive
     _land(zone, 4, "g1.csv", ["9,1570147200,9.5,"])
     second = _ingest(spark, tmp_path, zone, "midrun", available_now=True, max_files_per_trigger=1)
     await_drained(second, 300)
@@ -143,7 +156,7 @@ def test_admission_report_survives_source_log_compaction(spark, tmp_path):
     recorder = MicroBatchRows("compacted")
     spark.streams.addListener(recorder)
     try:
-        query = _ingest(spark, tmp_path, root, "compacted", available_now=True, max_files_per_trigger=1, cluster_files=None)
+        query = _ingest(spark, tmp_path, root, "compacted", available_now=True, max_files_per_trigger=1, cluster_by_asset=False)
         await_drained(query, 600)
         checkpoint = str(tmp_path / "ckpt-compacted")
         rows = recorder.wait_for(committed_batches(spark, checkpoint))

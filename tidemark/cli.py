@@ -29,7 +29,6 @@ from tidemark import operators, storage
 from tidemark.plans import ensure_user_namespaces, sandbox_clone_delete
 from tidemark.sources import write_landing
 from tidemark.streaming import (
-    DEFAULT_CLUSTER_FILES,
     DEFAULT_MAX_FILES_PER_TRIGGER,
     DEFAULT_QUERY_NAME,
     DEFAULT_TABLE,
@@ -69,8 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--trigger", default=DEFAULT_TRIGGER, help="processing-time trigger interval")
     p.add_argument("--max-files", type=int, default=DEFAULT_MAX_FILES_PER_TRIGGER)
     p.add_argument("--available-now", action="store_true", help="backfill what is present, then stop")
-    p.add_argument("--cluster-files", type=int, default=DEFAULT_CLUSTER_FILES,
-                   help="output files per micro-batch, grouped by asset (0: as the scan splits)")
+    p.add_argument("--unclustered", action="store_true", help="write files as the scan splits them, not by asset")
     p.add_argument("--archive-dir", help="move processed landing files here (needs write access)")
     p.add_argument("--timeout", type=float, default=None, help="seconds to run before stopping")
 
@@ -132,10 +130,10 @@ def run(argv: list[str], spark: SparkSession | None = None):
             spark, args.landing, args.checkpoint, table=args.table, location=args.location,
             query_name=args.query_name, trigger_interval=args.trigger,
             available_now=args.available_now, max_files_per_trigger=args.max_files,
-            cluster_files=args.cluster_files or None, source_options=archive,
+            cluster_by_asset=not args.unclustered, source_options=archive,
         )
         if args.available_now:
-            await_drained(query, args.timeout or 86_400)
+            await_drained(query, args.timeout)
         elif args.timeout:
             query.awaitTermination(args.timeout)
             query.stop()

@@ -47,4 +47,6 @@ def double_from_text(text: Column | str) -> Column:
     last = F.substring(c, -1, 1)
     ends_like_a_number = ((last >= F.lit("0")) & (last <= F.lit("9"))) | (last == F.lit("."))
     no_hex = ~c.contains("x") & ~c.contains("X")
-    return F.when(_edges_visible(c) & ends_like_a_number & no_hex, c.try_cast("double"))
+    value = F.when(_edges_visible(c) & ends_like_a_number & no_hex, c.try_cast("double"))
+    # A number too large for a double has no value that could be written back.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 
 from tidemark.operators.aggregate import max_asset, max_asset_hourly_average
 from tidemark.operators.select import for_max_asset, preview
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 
 def explore_greatest_asset(events: DataFrame, n: int = 20, show: bool = True) -> tuple[str | None, pd.DataFrame]:
     """Find the greatest asset id, show its first rows, return its hourly series.

@@ -15,6 +15,7 @@ from tidemark.tables.catalog import (
     drop_database,
     drop_table,
     ensure_database,
+    quote_identifier,
     read_table,
     register_clone,
     table_properties,
@@ -54,25 +55,28 @@ def sandbox_clone_delete(
     as it is). One asset (by default the least id) is deleted
     from the clone only; the clone is counted before and after, and the
     source's rows for the asset are counted afterwards to show it is intact.
-    Finally the clone table and then the namespace are dropped, and the
-    clone's folder is removed when this run made it; the source is untouched.
+    Finally the clone table is dropped, the clone's folder is removed when this
+    run made it, and the namespace goes unless it holds other tables. A table
+    of that name that is no clone is left alone, and the routine fails.
     """
     user = user if user is not None else session_user(spark)
     namespace = namespace_of(spark, user)
     name = f"{namespace}.{table}"
     ensure_database(spark, namespace, f"{users_root}/{namespace}.db")
-    created = None
+    created, own = None, False
     try:
         if spark.catalog.tableExists(name):
             # A sandbox left by an earlier run is reused, as it exists.
             location = table_properties(spark, name).get(CLONE_LOCATION_PROPERTY)
             if location is None:
                 raise ValueError(f"{name} exists and is not a sandbox clone")
+            own = True
         else:
             location = f"{users_root}/{namespace}/sandbox-{uuid.uuid4().hex[:12]}"
             created = location
             shallow_clone(spark, source, location)
             register_clone(spark, name, location)
+            own = True
         clone = read_table(spark, name)
         key = asset if asset is not None else pick_delete_key(clone)
         rows = []
@@ -84,8 +88,10 @@ def sandbox_clone_delete(
             rows.append((namespace, key, rows_before, rows_after, rows_before - rows_after, source_matching))
             log.info("sandbox %s: removed %d rows of asset %r", namespace, rows_before - rows_after, key)
     finally:
-        drop_table(spark, name)
-        drop_database(spark, namespace)
+        if own:
+            drop_table(spark, name)
         if created is not None:
             storage.remove_own_dir(spark, created)
+        if all(t.isTemporary for t in spark.catalog.listTables(quote_identifier(namespace))):
+            drop_database(spark, namespace)
     return spark.createDataFrame(rows, SANDBOX_SCHEMA)

@@ -90,7 +90,9 @@ def read_landing_stream(
     Files already present are backfilled first, then later files are picked
     up in order of arrival; each file is read once and all of its lines land
     in the same micro-batch. ``max_files_per_trigger`` caps the files each
-    micro-batch admits.
+    micro-batch admits. A file counts as new whatever its modification time, so the
+    stream remembers every file it has seen; archiving processed files keeps
+    the landing zone, and with it each listing, small.
     """
     extra = dict(options or {})
     unknown = sorted(set(extra) - STREAM_OPTION_NAMES)
@@ -104,6 +106,8 @@ def read_landing_stream(
         spark.readStream.schema(LANDING_TEXT_SCHEMA)
         .options(**_CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+        # A file that keeps an old modification time is still new to the stream.
+        .option("maxFileAge", "36500d")
     )
     for key, value in extra.items():
         reader = reader.option(key, str(value))

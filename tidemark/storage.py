@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,11 @@ def normalize_uri(path: str) -> str:
     return re.sub(r"^file:///", "file:/", path)
 
 
+def listed_path(uri: str) -> str:
+    """The path that Spark reads a file by, from the encoded URI it lists it under."""
+    return normalize_uri(unquote(uri))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -1,7 +1,6 @@
 """Structured Streaming ingest of the landing zone."""
 
 from tidemark.streaming.ingest import (
-    DEFAULT_CLUSTER_FILES,
     DEFAULT_MAX_FILES_PER_TRIGGER,
     DEFAULT_QUERY_NAME,
     DEFAULT_TABLE,
@@ -17,7 +16,6 @@ from tidemark.streaming.ingest import (
 )
 
 __all__ = [
-    "DEFAULT_CLUSTER_FILES",
     "DEFAULT_MAX_FILES_PER_TRIGGER",
     "DEFAULT_QUERY_NAME",
     "DEFAULT_TABLE",

@@ -32,7 +32,6 @@ DEFAULT_QUERY_NAME = "ingest_events"
 DEFAULT_TRIGGER = "15 seconds"
 DEFAULT_MAX_FILES_PER_TRIGGER = 100
 # Output files per micro-batch; each asset's rows of a batch go to one of them.
-DEFAULT_CLUSTER_FILES = 8
 
 
 def _check_sink_and_checkpoint(spark: SparkSession, location: str, checkpoint: str) -> None:
@@ -61,7 +60,7 @@ def start_ingest(
     trigger_interval: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
-    cluster_files: int | None = DEFAULT_CLUSTER_FILES,
+    cluster_by_asset: bool = True,
     source_options: dict[str, str] | None = None,
     database_location: str | None = None,
 ) -> StreamingQuery:
@@ -75,14 +74,12 @@ def start_ingest(
     Unknown source options are rejected before anything starts. Returns at
     once; the caller waits or stops.
 
-    Each micro-batch is hash-partitioned by asset id into ``cluster_files``
-    output files, so every asset's rows of a batch sit in one file. A clone
-    delete of one asset then rewrites one file per batch instead of the
-    whole table, and an exact lookup prunes the other files' row groups
-    through Parquet's dictionary filter. Hashing needs no sampling pass, so
-    each input file is parsed once (range partitioning would parse every
-    batch twice). The shuffle moves one capped micro-batch at a time.
-    ``None`` writes files as the scan splits them.
+    Each micro-batch is gathered by asset id, so an asset's rows of a batch
+    sit in one file, or in a few if it is a busy one: Spark splits large
+    partitions and joins small ones by their size. A clone delete of one asset
+    then rewrites few files, and an exact lookup prunes the other files' row
+    groups through Parquet's dictionary filter. Without ``cluster_by_asset``
+    files are written as the scan splits them.
     """
     source = read_landing_stream(
         spark, landing_root, max_files_per_trigger=max_files_per_trigger, options=source_options
@@ -95,8 +92,8 @@ def start_ingest(
     sink_location = table_location(spark, table)
     _check_sink_and_checkpoint(spark, sink_location, checkpoint)
     cleaned = clean_events(source)
-    if cluster_files:
-        cleaned = cleaned.repartition(int(cluster_files), "AssetNumber")
+    if cluster_by_asset:
+        cleaned = cleaned.hint("rebalance", "AssetNumber")
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")
@@ -114,9 +111,13 @@ def start_ingest(
     return query
 
 
-def await_drained(query: StreamingQuery, timeout_seconds: float = 600) -> None:
-    """Wait until a backfill run stops by itself; fail on error or timeout."""
-    finished = query.awaitTermination(timeout_seconds)
+def await_drained(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait until a backfill run stops by itself; fail on error, or on timeout if one is given."""
+    finished = True
+    if timeout_seconds is None:
+        query.awaitTermination()
+    else:
+        finished = query.awaitTermination(timeout_seconds)
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name} did not finish within {timeout_seconds} s")

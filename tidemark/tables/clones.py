@@ -126,7 +126,7 @@ def _commit_version(spark: SparkSession, location: str, version: int, paths: lis
 
 
 def _written_files(spark: SparkSession, folder: str, schema: T.StructType) -> list[str]:
-    return [storage.normalize_uri(p) for p in spark.read.schema(schema).parquet(folder).inputFiles()]
+    return [storage.listed_path(p) for p in spark.read.schema(schema).parquet(folder).inputFiles()]
 
 
 def _init_clone(spark: SparkSession, location: str, schema: T.StructType, paths: list[str]) -> None:
@@ -141,11 +141,14 @@ def shallow_clone(spark: SparkSession, source: DataFrame, location: str) -> Data
 
     ``source`` is an unfiltered scan of the table, such as ``spark.table``:
     its input files honour a streaming sink's commit log, so files of an
-    unfinished micro-batch are not recorded. When a clone already exists at
+    unfinished micro-batch are not recorded. A selection of rows is refused. When a clone already exists at
     ``location`` it is returned unchanged, not refreshed.
     """
     if not clone_exists(spark, location):
-        paths = [storage.normalize_uri(p) for p in source.inputFiles()]
+        paths = [storage.listed_path(p) for p in source.inputFiles()]
+        listed = spark.read.schema(source.schema).parquet(*paths).count() if paths else 0
+        if source.count() != listed:
+            raise ValueError("a shallow clone needs a whole table as its source, not a selection of its rows")
         _init_clone(spark, location, source.schema, paths)
     return read_clone(spark, location)
 
@@ -198,7 +201,7 @@ def delete_where(spark: SparkSession, location: str, predicate: Column) -> DataF
         .distinct()
         .collect()
     )
-    hits = {storage.normalize_uri(r["path"]) for r in hit_rows}
+    hits = {storage.listed_path(r["path"]) for r in hit_rows}
     log.info("clone %s: %d of %d files hold rows to delete", location, len(hits), len(paths))
     if not hits:
         return read_clone(spark, location)
@@ -245,7 +248,7 @@ def isolation_report(source: DataFrame, clone: DataFrame, predicate: Column) ->
 
 def _table_input_files(spark: SparkSession, location: str) -> list[str]:
     try:
-        return spark.read.parquet(location).inputFiles()
+        return [storage.listed_path(p) for p in spark.read.parquet(location).inputFiles()]
     except AnalysisException as error:
         # A table whose committed batches wrote no data file has no schema
         # to infer from its files; it lists no files.
