@@ -24,6 +24,8 @@ BASE = 1.001
 MARGIN = 0.13
 #: Members of a group that are compared in one go; larger groups are split.
 BLOCK = 1000
+#: Pairs of sketches that are compared in one go, to bound memory.
+PAIRS = 4000
 WORD_BYTES = ~byte_table([(0x20, 0x20), (0x09, 0x0D)])
 LOWER = lower_table()
 _HASH_BITS = 52
@@ -143,9 +145,12 @@ def likely_links(
     """
 
     def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        near = np.flatnonzero((sketches[a] == sketches[b]).mean(axis=1) > likely - 0.2)
         found = np.zeros(len(a), bool)
-        found[near] = estimate_similarity(sketches[a[near]], sketches[b[near]], sizes[a[near]], sizes[b[near]]) >= likely
+        for at in range(0, len(a), PAIRS):
+            x, y = a[at : at + PAIRS], b[at : at + PAIRS]
+            near = np.flatnonzero((sketches[x] == sketches[y]).mean(axis=1) > likely - 0.2)
+            x, y = x[near], y[near]
+            found[at + near] = estimate_similarity(sketches[x], sketches[y], sizes[x], sizes[y]) >= likely
         return found
 
     count = np.diff(first)
@@ -159,9 +164,7 @@ def likely_links(
     for k in np.flatnonzero(~simple):
         a, b = np.triu_indices(count[k], 1)
         near = np.zeros((count[k], count[k]), bool)
-        step = 100_000  # pairs at a time
-        for i in range(0, len(a), step):
-            near[a[i : i + step], b[i : i + step]] = similar(first[k] + a[i : i + step], first[k] + b[i : i + step])
+        near[a, b] = similar(first[k] + a, first[k] + b)
         a, b = _forest(near | near.T)
         links.append((first[k] + a, first[k] + b))
     return np.concatenate([x[0] for x in links]), np.concatenate([x[1] for x in links])
