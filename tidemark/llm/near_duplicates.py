@@ -99,15 +99,18 @@ def _full_sets(words: int):
     return sets
 
 
-def estimate_similarity(
-    a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, steps: int = 101
+def looks_similar(
+    a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float, step: float = 0.005
 ) -> np.ndarray:
-    """The most likely Jaccard similarity of pairs of sketches with known set sizes."""
+    """Whether the most likely Jaccard similarity of pairs of sketches is at least ``least``.
+
+    The joint likelihood of two sketches with known set sizes has one peak, so it
+    lies above ``least`` if the likelihood still rises there.
+    """
     above = (a > b).sum(axis=1)[:, None]
     below = (a < b).sum(axis=1)[:, None]
     u = (size_a / (size_a + size_b))[:, None]
-    most = np.minimum(u / (1 - u), (1 - u) / u)
-    similarity = most * np.linspace(0, 1, steps)
+    similarity = np.array([least - step, least + step])
 
     def chance(x: np.ndarray) -> np.ndarray:
         return np.maximum(-np.log1p(-np.maximum(x, 0) * (BASE - 1) / BASE) / np.log(BASE), 1e-9)
@@ -115,7 +118,8 @@ def estimate_similarity(
     more, less = chance(u - (1 - u) * similarity), chance(1 - u - u * similarity)
     same = np.maximum(1 - more - less, 1e-9)
     likelihood = above * np.log(more) + below * np.log(less) + (a.shape[1] - above - below) * np.log(same)
-    return similarity[np.arange(len(a)), likelihood.argmax(axis=1)]
+    possible = np.minimum(size_a, size_b) >= least * np.maximum(size_a, size_b)
+    return possible & (likelihood[:, 1] >= likelihood[:, 0])
 
 
 def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +154,7 @@ def likely_links(
             x, y = a[at : at + PAIRS], b[at : at + PAIRS]
             near = np.flatnonzero((sketches[x] == sketches[y]).mean(axis=1) > likely - 0.2)
             x, y = x[near], y[near]
-            found[at + near] = estimate_similarity(sketches[x], sketches[y], sizes[x], sizes[y]) >= likely
+            found[at + near] = looks_similar(sketches[x], sketches[y], sizes[x], sizes[y], likely)
         return found
 
     count = np.diff(first)
