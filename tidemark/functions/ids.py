@@ -17,18 +17,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def asset_number_value(asset: Column | str) -> Column:
+def asset_number_value(asset: Column | str, type_name: str = "long") -> Column:
     """Numeric value of an asset id written as an integer numeral.
 
     Leading and trailing white space and leading zeros are ignored, so
     '15820', '015820' and ' 15820 ' all give 15820. Ids that are not
-    numerals ('#15820', '', NULL) or overflow a long give NULL and never an
+    numerals ('#15820', '', NULL) or overflow the type give NULL and never an
     error, unlike a plain cast under ANSI mode.
     """
     c = _col(asset)
     # One pattern test guards the cast, which trims the edge white space
     # itself and is NULL on overflow; no text is extracted per row.
-    return F.when(c.rlike(_NUMERAL), c.try_cast("long"))
+    return F.when(c.rlike(_NUMERAL), c.try_cast(type_name))
 
 
 def safe_identifier(name: Column | str) -> Column:

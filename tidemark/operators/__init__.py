@@ -17,7 +17,7 @@ from tidemark.operators.quality import (
     null_field_report,
     repeated_readings,
 )
-from tidemark.operators.sales import town_year_prices
+from tidemark.operators.sales import contested_sales, standing_sales, town_year_prices
 from tidemark.operators.select import (
     EVENTS_PREVIEW_ORDER,
     for_asset,
@@ -26,11 +26,15 @@ from tidemark.operators.select import (
     pick_asset,
     preview,
 )
+from tidemark.operators.silences import asset_silences
+from tidemark.operators.trusted import trusted_readings, unusable_readings
 
 __all__ = [
     "EVENTS_PREVIEW_ORDER",
     "asset_daily_extremes",
+    "asset_silences",
     "clean_events",
+    "contested_sales",
     "daily_average",
     "directory_date_mismatch",
     "for_asset",
@@ -47,5 +51,8 @@ __all__ = [
     "preview",
     "repeated_readings",
     "row_count",
+    "standing_sales",
     "town_year_prices",
+    "trusted_readings",
+    "unusable_readings",
 ]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ids import asset_number_value
 
+# Ids are compared in the widest integer type, as some exceed 64 bits.
+ID_NUMBER = "decimal(38,0)"
+
 # Repeatable preview order of the events table. Rows equal in these seven
 # columns are equal in all nine, so the first n rows form a fixed multiset.
 EVENTS_PREVIEW_ORDER = (
@@ -36,12 +39,12 @@ def for_asset_numeric(events: DataFrame, key: int | Column, asset: str = "AssetN
     '15820', '015820' and ' 15820 ' all match 15820; '#15820', '' and NULL
     never match, and no id raises an error.
     """
-    key_col = key if isinstance(key, Column) else F.lit(int(key))
+    key_col = key if isinstance(key, Column) else F.lit(str(int(key))).cast(ID_NUMBER)
     # Any numeral of value key contains the digits of |key|: a cheap byte
     # search that rejects most rows before the pattern test and the cast.
     digits = F.lit(str(abs(int(key)))) if not isinstance(key, Column) else F.abs(key).cast("string")
     candidate = F.col(asset).contains(digits)
-    return events.where(candidate & (asset_number_value(F.col(asset)) == key_col))
+    return events.where(candidate & (asset_number_value(F.col(asset), ID_NUMBER) == key_col))
 
 
 def max_asset_key(events: DataFrame, asset: str = "AssetNumber") -> Column:
@@ -50,7 +53,7 @@ def max_asset_key(events: DataFrame, asset: str = "AssetNumber") -> Column:
     NULL when the greatest id is NULL or not an integer numeral. The
     conversion runs inside the subquery, so the table is aggregated once.
     """
-    return events.agg(asset_number_value(F.max(asset))).scalar()
+    return events.agg(asset_number_value(F.max(asset), ID_NUMBER)).scalar()
 
 
 def for_max_asset(events: DataFrame, asset: str = "AssetNumber") -> DataFrame:

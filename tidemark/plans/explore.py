@@ -6,8 +6,9 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.aggregate import max_asset, max_asset_hourly_average
-from tidemark.operators.select import for_max_asset, preview
+from tidemark.functions.ids import asset_number_value
+from tidemark.operators.aggregate import hourly_average, max_asset
+from tidemark.operators.select import ID_NUMBER, for_asset_numeric, preview
 
 if TYPE_CHECKING:
     import pandas as pd
@@ -18,11 +19,12 @@ def explore_greatest_asset(events: DataFrame, n: int = 20, show: bool = True) ->
 
     Only the id (one value), the preview (``n`` rows) and the hourly series
     (at most one row per hour per spelling of the id) reach the driver; the
-    filter and the aggregation run on the cluster. The series comes back as a
-    pandas frame in hour order, ready to plot.
+    table is read once for each. The series comes back as a pandas frame in
+    hour order, ready to plot; it is empty when the id is no numeral.
     """
-    greatest = max_asset(events).first()["max_asset"]
+    found = max_asset(events).select("max_asset", asset_number_value("max_asset", ID_NUMBER).alias("number")).first()
+    known = events if found["number"] is not None else events.limit(0)
+    number = int(found["number"] or 0)
     if show:
-        preview(for_max_asset(events), n).show(n, truncate=False)
-    series = max_asset_hourly_average(events).toPandas()
-    return greatest, series
+        preview(for_asset_numeric(known, number), n).show(n, truncate=False)
+    return found["max_asset"], hourly_average(known, number).toPandas()

@@ -21,7 +21,6 @@ NAMESPACE_LOGINS_SQL = """
 SELECT lower(regexp_replace(user_name, '[^A-Za-z0-9]+', '_', 'g')) AS namespace,
        count(*) AS logins
 FROM workspace_users
-WHERE regexp_replace(user_name, '[^A-Za-z0-9]+', '_', 'g') <> ''
 GROUP BY 1
 """
 
@@ -36,14 +35,9 @@ def login_namespaces(users: DataFrame) -> DataFrame:
 
 
 def namespace_logins(users: DataFrame) -> DataFrame:
-    """Distinct namespaces, in lower case, with the number of logins mapping to each.
-
-    An empty login has no namespace (the catalog has no empty name) and is
-    left out.
-    """
+    """Distinct namespaces, in lower case, with the number of logins mapping to each."""
     return (
         login_namespaces(users)
-        .where(F.col("namespace") != "")
         .groupBy(F.lower("namespace").alias("namespace"))
         .agg(F.count(F.lit(1)).alias("logins"))
     )
@@ -54,10 +48,11 @@ def ensure_user_namespaces(spark: SparkSession, users: DataFrame, location_root:
 
     Catalog DDL runs on the driver, one statement per distinct namespace; the
     list is one short name per login. An existing namespace, with its
-    tables, is left as it is, so a second run changes nothing.
+    tables, is left as it is, so a second run changes nothing. An empty login
+    is reported but gets none, as the catalog has no empty name.
     """
     report = namespace_logins(users)
-    for row in report.select("namespace").collect():
+    for row in report.select("namespace").where("namespace <> ''").collect():
         location = f"{location_root}/{row['namespace']}.db" if location_root else None
         ensure_database(spark, row["namespace"], location)
     return report

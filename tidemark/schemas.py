@@ -83,6 +83,16 @@ PRICE_PAID_TEXT_SCHEMA = T.StructType(
     [T.StructField(f.name, T.StringType(), True) if f.name == "price_paid" else f for f in PRICE_PAID_SCHEMA.fields]
 )
 
+# The same with the two fields that follow: the kind of sale, and whether the
+# line adds (A), changes (C) or deletes (D) it.
+PRICE_PAID_RECORD_SCHEMA = T.StructType(
+    [
+        *PRICE_PAID_TEXT_SCHEMA.fields,
+        T.StructField("ppd_category", T.StringType(), True),
+        T.StructField("record_status", T.StringType(), True),
+    ]
+)
+
 # Header line written at the top of every landed reading file.
 LANDING_HEADER = ["asset", "ts", "value", "comments"]
 

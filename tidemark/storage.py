@@ -17,9 +17,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Codec of the Parquet files the jobs write. Zstandard made the events table
-# about 28% smaller than Snappy with equal scan times, so every later scan
-# reads less.
+# Codec of the Parquet files the jobs write. Zstandard's files are smaller than
+# Snappy's and scan as fast, so every later scan reads less.
 PARQUET_CODEC = "zstd"
 
 

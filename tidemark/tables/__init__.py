@@ -11,6 +11,7 @@ from tidemark.tables.catalog import (
 )
 from tidemark.tables.clones import (
     asset_equals,
+    compact_table,
     deep_clone,
     delete_report,
     delete_where,
@@ -22,6 +23,7 @@ from tidemark.tables.clones import (
 
 __all__ = [
     "asset_equals",
+    "compact_table",
     "deep_clone",
     "delete_report",
     "delete_where",

@@ -43,6 +43,7 @@ log = logging.getLogger(__name__)
 SCHEMA_DIR = "_schema"
 MANIFEST_DIR = "_manifest"
 DATA_DIR_PREFIX = "_data-"
+COMPACT_FILE_BYTES = 256 * 1024 * 1024
 _MANIFEST_SCHEMA = T.StructType([T.StructField("path", T.StringType(), False)])
 FILES_SCHEMA = T.StructType(
     [
@@ -174,6 +175,27 @@ def deep_clone(
     return read_clone(spark, location)
 
 
+def compact_table(
+    spark: SparkSession, source: DataFrame, location: str, target_bytes: int = COMPACT_FILE_BYTES
+) -> DataFrame:
+    """Copy a table into fewer files of about ``target_bytes`` at a new location.
+
+    ``source`` is a whole table, such as one that a stream fills with many
+    small files. It is left as it is, so running readers, shallow clones and
+    the stream itself go on with it. The copy is a deep clone: it counts once
+    all of it is written, and later appends to the source are not in it. Rows
+    move without a shuffle, and each task writes one file.
+    """
+    paths = [storage.listed_path(p) for p in source.inputFiles()]
+    if not paths:
+        return deep_clone(spark, source, location)
+    sizes = spark.read.format("binaryFile").load(paths).select("length")
+    total = sizes.agg(F.sum("length")).first()[0]
+    least_two = sum(r["length"] for r in sizes.orderBy("length").limit(2).collect())
+    most = len(paths) - 1 if len(paths) > 1 and least_two < target_bytes else len(paths)
+    return deep_clone(spark, source.coalesce(min(most, -(-total // target_bytes))), location)
+
+
 def _matches(predicate: Column) -> Column:
     # A row whose predicate is NULL (a NULL asset id) does not match and stays.
     return F.coalesce(predicate, F.lit(False))
