@@ -188,6 +188,32 @@ def test_sandbox_leaves_tables_of_the_user_alone(spark, source, tmp_path):
     spark.sql("DROP DATABASE carol CASCADE")
 
 
+def test_sql_reads_the_current_rows_of_a_named_clone(spark, source, tmp_path):
+    from tidemark.tables import delete_from_clone, drop_database, drop_table, ensure_database, register_clone
+
+    location = str(tmp_path / "a clone")
+    shallow_clone(spark, spark.read.parquet(source), location)
+    ensure_database(spark, "dora", str(tmp_path / "dora.db"))
+    register_clone(spark, "dora.events", location)
+    counts = "SELECT AssetNumber, count(*) AS n FROM dora.events GROUP BY 1"
+    assert {r["AssetNumber"]: r["n"] for r in spark.sql(counts).collect()} == {"a": 1, "b": 1, "c": 2, None: 1}
+    delete_from_clone(spark, "dora.events", asset_equals("a"))
+    assert {r["AssetNumber"]: r["n"] for r in spark.sql(counts).collect()} == {"b": 1, "c": 2, None: 1}
+    for victim in os.listdir(source):
+        if victim.endswith(".parquet"):
+            os.remove(os.path.join(source, victim))
+    with pytest.raises(Exception):
+        spark.sql(counts).collect()
+    emptied = str(tmp_path / "emptied")
+    deep_clone(spark, _events(spark, [("a", 1, 1.0)]), emptied)
+    register_clone(spark, "dora.emptied", emptied)
+    delete_from_clone(spark, "dora.emptied", F.lit(True))
+    assert spark.sql("SELECT * FROM dora.emptied").collect() == []
+    drop_table(spark, "dora.emptied")
+    drop_table(spark, "dora.events")
+    drop_database(spark, "dora")
+
+
 def test_uncommitted_version_left_by_a_crash_is_skipped(spark, source, tmp_path):
     location = str(tmp_path / "clone")
     shallow_clone(spark, spark.read.parquet(source), location)

@@ -1,6 +1,7 @@
 """Catalog objects: namespaces, tables and clones."""
 
 from tidemark.tables.catalog import (
+    delete_from_clone,
     drop_database,
     drop_table,
     ensure_database,
@@ -25,6 +26,7 @@ __all__ = [
     "asset_equals",
     "compact_table",
     "deep_clone",
+    "delete_from_clone",
     "delete_report",
     "delete_where",
     "drop_database",

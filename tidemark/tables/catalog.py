@@ -6,7 +6,7 @@ user input is never spliced into SQL text unquoted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidemark.schemas import events_ddl
 
@@ -81,10 +81,42 @@ def table_location(spark: SparkSession, name: str) -> str:
 def register_clone(spark: SparkSession, name: str, location: str) -> None:
     """Name the clone kept at ``location`` in the catalog, if the name is free.
 
-    The entry points at the clone's location and records it as a table
-    property; ``read_table(name)`` then reads the clone's current files.
+    SQL then reads the clone by that name. Delete by name with
+    ``delete_from_clone``, so that SQL goes on showing the current rows.
     """
-    ensure_table(spark, name, location, properties={CLONE_LOCATION_PROPERTY: location})
+    if not spark.catalog.tableExists(qualified_table_name(name)):
+        _show_clone(spark, name, location)
+
+
+def delete_from_clone(spark: SparkSession, name: str, predicate: Column) -> DataFrame:
+    """Delete the matching rows of a clone registered under a name."""
+    from tidemark.tables.clones import delete_where
+
+    location = table_properties(spark, name)[CLONE_LOCATION_PROPERTY]
+    rows = delete_where(spark, location, predicate)
+    _show_clone(spark, name, location)
+    return rows
+
+
+def _show_clone(spark: SparkSession, name: str, location: str) -> None:
+    """Make ``name`` a view of exactly the clone's current files.
+
+    A lost file makes the view fail. Each file is a scan of its own there, so
+    compact a table of many thousand files before SQL reads its clones.
+    """
+    from tidemark.tables.clones import clone_files, clone_schema
+
+    fields = clone_schema(spark, location).fields
+    columns = ", ".join(quote_identifier(f.name) for f in fields)
+    scans = [f"SELECT {columns} FROM parquet.{quote_identifier(path)}" for path in clone_files(spark, location)]
+    if not scans:
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}" for f in fields)
+        scans = [f"SELECT {empty} WHERE false"]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified_table_name(name)} "
+        f"TBLPROPERTIES ({quote_literal(CLONE_LOCATION_PROPERTY)} = {quote_literal(location)}) "
+        f"AS {' UNION ALL '.join(scans)}"
+    )
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -98,8 +130,10 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table if present. Files of an external table stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {qualified_table_name(name)}")
+    """Drop a table or a clone's name if present. Files of an external table stay where they are."""
+    quoted = qualified_table_name(name)
+    is_view = spark.catalog.tableExists(quoted) and spark.catalog.getTable(quoted).tableType == "VIEW"
+    spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {quoted}")
 
 
 def drop_database(spark: SparkSession, name: str) -> None:
