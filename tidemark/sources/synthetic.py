@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Note written on every 13th second of each hour, followed by the asset id.
-COMMENT_PREFIX = "This is a random comment for asset: "
+COMMENT_PREFIX = "Sampled by hand at asset "
 COMMENT_EVERY_SECONDS = 13
 SECONDS_PER_HOUR = 3600
 _TWO_TO_32 = float(2**32)

@@ -31,7 +31,6 @@ DEFAULT_TABLE = "silver.events"
 DEFAULT_QUERY_NAME = "ingest_events"
 DEFAULT_TRIGGER = "15 seconds"
 DEFAULT_MAX_FILES_PER_TRIGGER = 100
-# Output files per micro-batch; each asset's rows of a batch go to one of them.
 
 
 def _check_sink_and_checkpoint(spark: SparkSession, location: str, checkpoint: str) -> None:
