@@ -130,6 +130,29 @@ def test_sandbox_routine_reports_and_cleans_up(spark, source, tmp_path):
     shutil.rmtree(users_root)
 
 
+def test_sql_over_both_names_shows_what_a_delete_changed(spark, source, tmp_path):
+    from tidemark.plans.sandbox import asset_counts, open_sandbox, sandbox_asset_counts
+    from tidemark.tables import delete_from_clone, drop_database, drop_table, ensure_database, ensure_table
+
+    table, users_root = spark.read.parquet(source), str(tmp_path / "users")
+    ensure_database(spark, "plant", str(tmp_path / "plant.db"))
+    ensure_table(spark, "plant.readings", source)
+    rows = {r["AssetNumber"]: r["count"] for r in table.groupBy("AssetNumber").count().collect()}
+    try:
+        with open_sandbox(spark, table, users_root, "erin") as name:
+            before = {tuple(r) for r in asset_counts(spark, "plant.readings", name).collect()}
+            delete_from_clone(spark, name, asset_equals("a"))
+            after = {tuple(r) for r in asset_counts(spark, "plant.readings", name).collect()}
+        assert before == {(a, n, n) for a, n in rows.items()}
+        assert after == {(a, n, 0 if a == "a" else n) for a, n in rows.items()}
+        found = sandbox_asset_counts(spark, "plant.readings", table, users_root, str(tmp_path / "report"), "erin")
+        assert {tuple(r) for r in found.collect()} == after
+        assert not spark.catalog.databaseExists("erin")
+    finally:
+        drop_table(spark, "plant.readings")
+        drop_database(spark, "plant")
+
+
 def test_clustered_ingest_lets_a_delete_rewrite_few_files(spark, tmp_path):
     from landed_files import write_file
     from tidemark.streaming import await_drained, start_ingest
