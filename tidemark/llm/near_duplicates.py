@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -205,20 +205,44 @@ def _bucket_starts(rows: pa.Table) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _with_cells(members: DataFrame, group: str) -> DataFrame:
-    """Cut large groups of (id, ``group``) into blocks and put each pair of blocks in a cell.
+def _group_linked(members: DataFrame, group: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join (id, ``group``) rows by the links that ``compare`` finds inside groups: (id, component).
 
-    Groups with one member are left out. All pairs of a group's members meet in
-    some cell, and a cell has about two blocks of members at most.
+    ``compare`` gets cells (id, ``group``, low, high) of up to about two blocks
+    of members and returns links (a, b). A group is cut into blocks that each
+    hold the group's first member too, so copies of it join in one linear pass.
+    Only members that this leaves apart from the first one meet all the others
+    of their group.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("members")).filter("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    cells = F.transform(
-        F.sequence(F.lit(0).cast("long"), blocks - 1),
-        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
+    sizes = members.groupBy(group).agg(F.count("*").alias("members"), F.min("id").alias("head")).filter("members > 1")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    cells = keep(
+        members.join(sizes, group)
+        .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+        .select("id", group, "blocks", F.explode(F.when(F.col("id") == F.col("head"), every).otherwise(F.array(own))).alias("low"))
+        .withColumn("high", F.col("low")),
+        "cells",
     )
-    return members.join(sizes, group).select("id", group, F.inline(cells))
+    found = connected_components(compare(cells.drop("blocks")))
+    cut = cells.filter("blocks > 1").select("id", group, "blocks").distinct()
+    if cut.isEmpty():
+        return found
+    found = keep(found, "joined")
+    parts = cut.join(found.select("id", F.col("component").alias("part")), "id", "left")
+    parts = keep(parts.withColumn("part", F.coalesce("part", "id")), "parts")
+    main = parts.groupBy(group).agg(F.min_by("part", "id").alias("main"))
+    parts = parts.join(main, group).withColumn("apart", F.col("part") != F.col("main"))
+    left = parts.filter("apart").groupBy(group).agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
+    own_row = F.pmod(F.xxhash64("id"), F.col("rows"))
+    rows = F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)
+    met = F.transform(rows, lambda row: F.struct(row.alias("low"), own.alias("high")))
+    meets = F.transform(every, lambda block: F.struct(own_row.alias("low"), block.alias("high")))
+    rest = parts.join(left, group).select(
+        "id", group, F.inline(F.when(F.col("apart"), F.array_union(met, meets)).otherwise(met))
+    )
+    more = compare(keep(rest, "cells-apart"))
+    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def _families(sets: DataFrame, likely: float) -> DataFrame:
@@ -228,14 +252,16 @@ def _families(sets: DataFrame, likely: float) -> DataFrame:
     """
     width = 2 * ROWS
     bands = F.array(*(F.xxhash64(F.substring("sketch", k * width + 1, width), F.lit(k)) for k in range(BANDS)))
-    crowded = keep(_with_cells(sets.select("id", F.explode(bands).alias("bucket")), "bucket"), "buckets")
-    links = (
-        crowded.join(sets.select("id", "size", "sketch"), "id")
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
-        .mapInArrow(_compare_sketches(likely), "a long, b long")
-    )
-    return connected_components(links)
+
+    def compare(cells: DataFrame) -> DataFrame:
+        return (
+            cells.join(sets.select("id", "size", "sketch"), "id")
+            .repartition("bucket", "low", "high")
+            .sortWithinPartitions("bucket", "low", "high")
+            .mapInArrow(_compare_sketches(likely), "a long, b long")
+        )
+
+    return _group_linked(sets.select("id", F.explode(bands).alias("bucket")), "bucket", compare)
 
 
 def _exact_links(percent: int):
@@ -295,11 +321,15 @@ def group_near_duplicates(
     classes = keep(sketched.filter("size > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id")), "equal-sets")
     sets = sketched.join(classes.select("id"), "id").dropDuplicates(["id"])
     families = keep(_families(keep(sets, "sets"), percent / 100 - MARGIN), "families")
-    cells = _with_cells(families.select("id", "component").union(families.selectExpr("component", "component")).distinct(), "component")
-    texts = source.join(hint_if_small(keep(cells.select("id").distinct(), "members")), "id")
-    full = texts.mapInArrow(_full_sets(words), "id long, shingles array<long>")
-    links = cells.join(full, "id").groupBy("component", "low", "high").applyInArrow(_exact_links(percent), "a long, b long")
-    found = connected_components(links)
+    members = families.select("id", "component").union(families.selectExpr("component", "component")).distinct()
+
+    def compare(cells: DataFrame) -> DataFrame:
+        texts = source.join(hint_if_small(keep(cells.select("id").distinct(), "members")), "id")
+        full = texts.mapInArrow(_full_sets(words), "id long, shingles array<long>")
+        by_cell = cells.join(full, "id").groupBy("family", "low", "high")
+        return by_cell.applyInArrow(_exact_links(percent), "a long, b long")
+
+    found = _group_linked(members.withColumnRenamed("component", "family"), "family", compare)
     classes = classes.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     return sketched.join(classes, ["set_a", "set_b"], "left").select(
         F.col("id").alias(key),
