@@ -25,6 +25,8 @@ from tidemark.llm.tables import hint_if_small, keep, read_table
 
 LENGTH = 400
 PIECE = 200
+#: Ranges that may be sent to all executors at once (about 40 bytes each).
+LIST_ENTRIES = 2_000_000
 _PLACE_BITS = np.uint64(31)
 
 
@@ -107,6 +109,30 @@ def _single_suffixes(length: int):
     return suffixes
 
 
+def _join_ranges(length: int):
+    """Join a text's ranges where the strings that start in them overlap or touch."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, first, last, _ = _ranges(batch, "ranges")
+            if not len(row):
+                continue
+            order = np.lexsort((first, row))
+            # Every text gets a stretch of numbers of its own.
+            shift = row[order] * (int(last.max()) + length + 2)
+            first, last = first[order] + shift, np.maximum.accumulate(last[order] + shift)
+            new = np.flatnonzero(np.concatenate([[True], first[1:] > last[:-1] + length]))
+            ends = last[np.append(new[1:], len(last)) - 1]
+            joined = pa.StructArray.from_arrays(
+                [pa.array((x - shift[new]).astype(np.int32)) for x in (first[new], ends)], ["first", "last"]
+            )
+            owner = np.searchsorted(row[order][new], np.arange(batch.num_rows + 1))
+            lists = pa.ListArray.from_arrays(pa.array(owner, pa.int32()), joined)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("print"), lists], ["id", "print", "ranges"])
+
+    return join
+
+
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -176,7 +202,7 @@ def remove_repeats(
     alike = contents.join(mixed, "bucket").select("one.*", (F.col("copies") == 1).alias("open"))
     ranges = alike.groupBy(name).agg(F.collect_list(F.struct("first", "last", "open")).alias("ranges"))
     suffixes = keep(
-        texts.join(hint_if_small(keep(ranges, "ranges")), name)
+        texts.join(hint_if_small(keep(ranges, "ranges"), LIST_ENTRIES, "ranges"), name)
         .dropDuplicates(name)
         .mapInArrow(_single_suffixes(length), "id long, print long, start int, suffix long, open boolean"),
         "suffixes",
@@ -188,10 +214,11 @@ def remove_repeats(
     copied = contents.filter("copies > 1").select("bucket", "content")
     whole = shared.join(copied, ["bucket", "content"]).select(*name, "first", "last")
     repeated = whole.union(single).groupBy(name).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    repeated = repeated.mapInArrow(_join_ranges(length), "id long, print long, ranges array<struct<first:int,last:int>>")
     runs = F.lit(None).cast("array<struct<start:int,end:int>>")
     schema = source.select("row", runs.alias("removed"), F.lit(None).cast("binary").alias("kept")).schema
     return (
-        source.join(hint_if_small(keep(repeated, "repeated")), name, "left")
+        source.join(hint_if_small(keep(repeated, "repeated"), LIST_ENTRIES, "ranges"), name, "left")
         .select("row", "text", "ranges")
         .mapInArrow(_cut(length), schema)
         .select("row.*", "removed", "kept")

@@ -30,9 +30,13 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def hint_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """A kept table of ids or short rows, marked for broadcast if it has at most ``rows`` rows."""
-    return F.broadcast(df) if df.count() <= rows else df
+def hint_if_small(df: DataFrame, rows: int = 1_000_000, lists: str | None = None) -> DataFrame:
+    """A kept table of short rows, marked for broadcast if it has at most ``rows`` rows.
+
+    If the rows hold a list in the column ``lists``, its entries are counted instead.
+    """
+    size = F.count("*") if lists is None else F.coalesce(F.sum(F.size(lists)), F.lit(0))
+    return F.broadcast(df) if df.agg(size).first()[0] <= rows else df
 
 
 def _remove(spark: SparkSession, path: str) -> None:
