@@ -9,6 +9,7 @@ import hashlib
 import math
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -238,6 +239,27 @@ def test_licences_match_whatever_their_layout(spark):
     }
 
 
+def test_unchanged_licence_files_are_recognised(spark):
+    files = {f.stem: f.read_text() for f in (Path(licences.__file__).parent / "licence_texts").glob("*.txt")}
+    bsd = files["BSD-3-Clause"].replace("the University", "Nobody, Inc.").replace("REGENTS", "COPYRIGHT HOLDERS")
+    apache = files["Apache-2.0"]
+    # Holders are made up for the test.
+    copies = [
+        ("MIT", "MIT License\n\nCopyright (c) 2020 A. Nobody\n\n" + files["MIT"]),
+        ("MIT", "# The MIT License (MIT)\n\nCopyright © 2020 A. Nobody\n\n" + files["MIT"]),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2021, Nobody\nAll rights reserved.\n\n" + bsd.split("\n\n", 1)[1]),
+        ("Apache-2.0", apache[: apache.index("END OF TERMS")]),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2019 A. Nobody")),
+        ("GPL-2.0", files["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                                            "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        *files.items(),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(copies)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.find_licences(docs).collect()}
+    assert [found[i] for i in range(len(copies))] == [name for name, _ in copies]
+    assert {"Apache-2.0", "GPL-3.0", "BSD-2-Clause", "LGPL-2.1", "MPL-2.0", "CC-BY-SA-4.0"} <= set(files)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
