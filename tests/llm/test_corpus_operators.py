@@ -192,6 +192,15 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_languages_of_long_texts_only_are_learned(spark):
+    long = {"aa": "kora mita sulo " * 2_000, "bb": "wexy zupf quhj " * 2_000}
+    labelled = [(i, text, lang) for i in range(3) for lang, text in long.items()] + [(9, "bdeg bdog gedb " * 20, "cc")]
+    model = language.fit_languages(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([("mita kora sulo", "aa"), ("zupf wexy quhj", "bb"), ("bdog bdeg", "cc")], "text string, lang string")
+    assert sorted(model.languages) == ["aa", "bb", "cc"]
+    assert all(r["lang_pred"] == r["lang"] for r in language.identify_language(texts, model).collect())
+
+
 def test_toxicity_finds_insults_with_inserted_characters():
     rng = random.Random(2)
     words = ["".join(rng.choices("aeioudlmnrst", k=6)) for _ in range(300)]

@@ -15,8 +15,8 @@ from tidemark.llm.running import shuffle_position
 from tidemark.llm.tables import read_table
 
 #: Labelled text that is kept for each language, in bytes, and from how many
-#: documents it comes. Only documents of up to TRAINING_DOCUMENT characters
-#: serve as samples.
+#: documents it comes. Of a document with more than TRAINING_DOCUMENT characters, a
+#: passage of that length serves as sample.
 TRAINING_BYTES = 60_000
 TRAINING_DOCUMENTS = 60
 TRAINING_DOCUMENT = 8_000
@@ -93,17 +93,21 @@ def _table(follow: list[dict[int, int]], columns: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, seed: int = 3) -> LanguageModel:
     """Build the model from a bounded sample of (doc_id, text, lang) rows.
 
-    The sample holds whole documents of up to ``TRAINING_DOCUMENT`` characters,
-    for each language about ``TRAINING_DOCUMENTS`` of them and at most
-    ``TRAINING_BYTES`` of text. Rows without text or language are not used.
+    The sample holds about ``TRAINING_DOCUMENTS`` documents for each language
+    and at most ``TRAINING_BYTES`` of their text. Documents of any length serve;
+    of long ones a passage from a random place is taken, since books often begin
+    with notices in another language. Rows without text or language are not used.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") <= TRAINING_DOCUMENT))
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.col("text") != ""))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, TRAINING_DOCUMENTS / count).otherwise(share)
     position = shuffle_position(F.col("doc_id"), seed)
-    rows = usable.filter(position < share).select("lang", position.alias("at"), "text").collect()
+    spare = F.greatest(F.length("text") - TRAINING_DOCUMENT, F.lit(0))
+    start = (shuffle_position(F.col("doc_id"), seed + 1) * spare).cast("int") + 1
+    passage = F.substring("text", start, TRAINING_DOCUMENT).alias("text")
+    rows = usable.filter(position < share).select("lang", position.alias("at"), passage).collect()
     lower = lower_table()
     samples: dict[str, np.ndarray] = {}
     for lang in sorted(counts, key=lambda lang: (-counts[lang], lang)):
