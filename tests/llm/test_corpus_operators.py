@@ -11,6 +11,7 @@ import random
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,6 +222,42 @@ def test_toxicity_finds_insults_with_inserted_characters():
     assert (margin(text(), text(), b"", b" ") < 0).all()
 
 
+def test_toxicity_learns_insults_of_any_length_and_script(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeioudlmnrst", k=6)) for _ in range(300)]
+    signs = [chr(c) for c in range(0x4E00, 0x4E00 + 200)]
+
+    def text(more="", n=40):
+        return " ".join([*rng.choices(words, k=n), more, *rng.choices(words, k=n)])
+
+    def run(more=""):
+        return "".join([*rng.choices(signs, k=30), more, *rng.choices(signs, k=30)])
+
+    # "zwk" and two signs stand for insults; all texts are made up for the test.
+    insult = "\u9f98\u9f99"
+    toxic = [text("zwk") for _ in range(60)] + [run(insult) for _ in range(60)]
+    clean = [text() for _ in range(150)] + [run() for _ in range(150)]
+    model = toxicity.fit_toxicity([t.encode() for t in toxic + clean], [1] * 120 + [0] * 300)
+
+    def margin(*texts):
+        return toxicity.features(*toxicity._joined([t.encode() for t in texts]), model) @ model.weights
+
+    assert (margin(text("zwk"), run(insult)) > 0).all()
+    assert (margin(text(), run()) < 0).all()
+
+    long = [(i, text(" ".join(["zwk"] * 900), 1_500), 1) for i in range(20)] + [(20 + i, text(n=1_500), 0) for i in range(20)]
+    docs = spark.createDataFrame(long, "doc_id long, text string, toxic int")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_on_labels(docs, docs)).collect()
+    assert all((r["score"] > 0.5) == (r["toxic"] == 1) for r in scores)
+
+
+def test_every_toxic_text_has_a_landmark():
+    insults = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnr"]
+    texts = [f"some words {w} here".encode() for w in insults for _ in range(3)] + [b"some words here"] * 300
+    toxic = np.array([1] * 300 + [0] * 300)
+    assert {w.encode() for w in insults} <= set(toxicity._landmark_words(texts, toxic))
+
+
 def test_rules_and_trees_judge_urls(spark):
     rng = random.Random(3)
     names = [f"{rng.choice(['shop', 'news', 'win-9-bets'])}.x{i}" for i in range(300)]

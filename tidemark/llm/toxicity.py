@@ -15,10 +15,15 @@ from tidemark.llm.buffers import Fingerprints, byte_table, lower_table, text_sli
 from tidemark.llm.running import shuffle_position
 from tidemark.llm.tables import read_table
 
-#: Labelled texts of each class to learn from, each of up to SAMPLE_CHARACTERS.
+#: Labelled texts of each class to learn from. Of a text with more than
+#: SAMPLE_CHARACTERS, SAMPLE_PASSAGES passages from its whole length serve.
 SAMPLE_TEXTS = 2_500
 SAMPLE_CHARACTERS = 20_000
+SAMPLE_PASSAGES = 10
+#: The most telling words; more are added for toxic texts that hold none of them.
 LANDMARKS = 64
+#: Bytes of text that are scored at once with so many landmarks.
+SLICE = 1_000_000
 #: A letter that is skipped inside a subsequence costs this factor.
 DECAY = 0.5
 #: Subsequences of three letters, by the distances between them.
@@ -50,6 +55,33 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
 
+def _with_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Write scripts without spaces as overlapping pairs of characters.
+
+    These are Chinese characters, kana and the scripts of Southeast Asia and
+    Tibet; each of their characters has three bytes here.
+    """
+    after = np.append(data[1:], 0)[: len(data)]
+    unspaced = (data >= 0xE3) & (data <= 0xE9)
+    unspaced |= (data == 0xE0) & (after >= 0xB8)
+    unspaced |= (data == 0xE1) & np.isin(after, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    leads = np.flatnonzero(unspaced)
+    if not len(leads):
+        return data, ends
+    follows = np.append(unspaced, np.zeros(3, bool))
+    follows[ends] = False  # the next text's first character
+    counts = np.ones(len(data), np.int64)
+    counts[leads], counts[leads + 1], counts[leads + 2] = 8, 0, 0
+    at = np.concatenate([[0], np.cumsum(counts)])
+    written = np.repeat(data, counts)
+    pairs = np.full((len(leads), 8), 32, np.uint8)
+    pairs[:, 1:4] = data[leads[:, None] + np.arange(3)]
+    joined = follows[leads + 3]
+    pairs[joined, 4:7] = data[leads[joined, None] + np.arange(3, 6)]
+    written[at[leads][:, None] + np.arange(8)] = pairs
+    return written, at[ends]
+
+
 def _padded(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Symbols with white space around each text; word spans and each text's first word."""
     spaced = np.full(len(data) + len(ends) + 4, 32, np.uint8)
@@ -84,7 +116,7 @@ def similarities(data: np.ndarray, ends: np.ndarray, model: ToxicityModel) -> tu
 
     Only words that may reach ``SIMILAR`` are listed.
     """
-    symbols, starts, stops, first = _padded(data, ends)
+    symbols, starts, stops, first = _padded(*_with_pieces(data, ends))
     # Frequent words are compared once.
     _, one, same = np.unique(Fingerprints(symbols.astype(np.uint8)).of(starts, stops), return_index=True, return_inverse=True)
     starts, stops = starts[one], stops[one]
@@ -129,18 +161,31 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _landmark_words(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
-    """Words that are more frequent in toxic texts than chance explains."""
+    """Words that are more frequent in toxic texts than chance explains.
+
+    The most telling ones come first. Then every toxic text without any of them
+    adds its own most telling word, if it has one that clean texts hold less often.
+    """
     counts = (Counter(), Counter())
+    held = []
     for text, label in zip(texts, toxic, strict=True):
-        counts[int(label)].update({w.strip(b".,;:!?|\"'") for w in text.lower().split()})
+        spaced = _with_pieces(*_joined([text]))[0].tobytes()
+        words = {w.strip(b".,;:!?|\"'") for w in spaced.lower().split()} - {b""}
+        counts[int(label)].update(words)
+        if label:
+            held.append(words)
     n = np.array([max(1, (toxic == 0).sum()), max(1, (toxic == 1).sum())])
 
     def excess(word: bytes) -> float:
         clean, bad = counts[0][word] / n[0], counts[1][word] / n[1]
         return (bad - clean) / np.sqrt((bad + clean + 2 / n.sum()) / n.min())
 
-    words = [w for w, c in counts[1].items() if c >= 3 and 4 <= len(w) <= 24]
-    return sorted(words, key=lambda w: (-excess(w), w))[:LANDMARKS]
+    value = {w: excess(w) for w in counts[1]}
+    telling = sorted((w for w, v in value.items() if v > 0), key=lambda w: (-value[w], w))
+    chosen = dict.fromkeys([w for w in telling if counts[1][w] >= 3][:LANDMARKS])
+    rank = {w: i for i, w in enumerate(telling)}
+    missed = [min((w for w in words if w in rank), key=rank.get, default=None) for words in held if words.isdisjoint(chosen)]
+    return list(chosen | dict.fromkeys(sorted({w for w in missed if w is not None}, key=rank.get)))
 
 
 def fit_toxicity(texts: list[bytes], labels: list[int]) -> ToxicityModel | float:
@@ -194,7 +239,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | float, text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text, 1_000_000):
+        for part in text_slices(batches, text, SLICE * LANDMARKS // max(LANDMARKS, shared.value.landmarks.shape[1])):
             margin = features(part.data, part.ends, shared.value) @ shared.value.weights
             scores = pa.array(1 / (1 + np.exp(-3 * np.clip(margin, -50, 50))))
             yield pa.RecordBatch.from_arrays([*part.rows.columns, scores], [*part.rows.schema.names, "score"])
@@ -208,8 +253,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Toxicity
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, SAMPLE_TEXTS / counts.get(1, 1)).otherwise(SAMPLE_TEXTS / counts.get(0, 1))
     chosen = usable.filter(shuffle_position(F.col("doc_id"), seed) < share)
-    texts = docs.filter(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text")
-    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect())
+    size = SAMPLE_CHARACTERS // SAMPLE_PASSAGES
+    starts = [(F.length("text") * (i / SAMPLE_PASSAGES)).cast("int") + 1 for i in range(SAMPLE_PASSAGES)]
+    passages = F.concat_ws(" ", *(F.substring("text", start, size) for start in starts))
+    sample = F.when(F.length("text") <= SAMPLE_CHARACTERS, F.col("text")).otherwise(passages).alias("text")
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", "text")
+    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", sample).collect())
     return fit_toxicity([r["text"].encode() for r in rows], [int(r["toxic"]) for r in rows])
 
 
