@@ -139,6 +139,7 @@ def test_near_duplicate_groups_equal_brute_force(docs, rows, words):
 def test_large_families_are_compared_in_blocks(docs, monkeypatch):
     whole = sorted(near_duplicates.group_near_duplicates(docs).collect())
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
     assert sorted(near_duplicates.group_near_duplicates(docs).collect()) == whole
 
 

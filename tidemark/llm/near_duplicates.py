@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.buffers import Fingerprints, byte_table, lower_table, mix, text_slices, word_spans
-from tidemark.llm.components import connected_components
+from tidemark.llm.linking import distinct_sets, group_linked, label_documents, rows_of, spanning_forest
 from tidemark.llm.tables import hint_if_small, keep, read_table
 
 SHINGLE_WORDS = 5
@@ -22,8 +22,10 @@ REGISTERS = BANDS * ROWS
 BASE = 1.001
 #: Estimates are this far off at most (5 standard deviations at 80 %).
 MARGIN = 0.13
-#: Members of a group that are compared in one go; larger groups are split.
+#: Sketches of a group that are compared in one go; larger groups are split.
 BLOCK = 1000
+#: Shingles of a group that are compared in one go, each set counting as SET_COST more.
+BLOCK_SHINGLES, SET_COST = 1_000_000, 1000
 #: Pairs of sketches that are compared in one go, to bound memory.
 PAIRS = 4000
 WORD_BYTES = ~byte_table([(0x20, 0x20), (0x09, 0x0D)])
@@ -78,18 +80,19 @@ def _sketches(words: int):
             rows = registers(shingles, first)
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.rows.column("id"),
-                    pa.array(np.diff(first), pa.int64()),
+                    part.rows.column("doc"),
+                    part.rows.column("digest"),
                     *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums),
+                    pa.array(np.diff(first), pa.int64()),
                     pa.array([row.tobytes() for row in rows], pa.binary()),
                 ],
-                ["id", "size", "set_a", "set_b", "sketch"],
+                ["doc", "digest", "id", "check", "size", "sketch"],
             )
 
     return sketch
 
 
-def _full_sets(words: int):
+def full_sets(words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             shingles, first = shingle_sets(part.data, part.ends, words)
@@ -122,22 +125,6 @@ def looks_similar(
     return possible & (likelihood[:, 1] >= likelihood[:, 0])
 
 
-def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the members of each connected group, one fewer than members."""
-    left, ends = np.ones(len(linked), bool), [(np.zeros(0, np.int64),) * 2]
-    for root in range(len(linked)):
-        front = np.array([root])
-        if not left[root]:
-            continue
-        left[root] = False
-        while len(front):
-            new = np.flatnonzero(left & linked[front].any(axis=0))
-            ends.append((front[linked[np.ix_(front, new)].argmax(axis=0)], new))
-            left[new] = False
-            front = new
-    return np.concatenate([e[0] for e in ends]), np.concatenate([e[1] for e in ends])
-
-
 def likely_links(
     sketches: np.ndarray, sizes: np.ndarray, first: np.ndarray, likely: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +156,7 @@ def likely_links(
         a, b = np.triu_indices(count[k], 1)
         near = np.zeros((count[k], count[k]), bool)
         near[a, b] = similar(first[k] + a, first[k] + b)
-        a, b = _forest(near | near.T)
+        a, b = spanning_forest(near | near.T)
         links.append((first[k] + a, first[k] + b))
     return np.concatenate([x[0] for x in links]), np.concatenate([x[1] for x in links])
 
@@ -205,46 +192,6 @@ def _bucket_starts(rows: pa.Table) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _group_linked(members: DataFrame, group: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Join (id, ``group``) rows by the links that ``compare`` finds inside groups: (id, component).
-
-    ``compare`` gets cells (id, ``group``, low, high) of up to about two blocks
-    of members and returns links (a, b). A group is cut into blocks that each
-    hold the group's first member too, so copies of it join in one linear pass.
-    Only members that this leaves apart from the first one meet all the others
-    of their group.
-    """
-    sizes = members.groupBy(group).agg(F.count("*").alias("members"), F.min("id").alias("head")).filter("members > 1")
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    cells = keep(
-        members.join(sizes, group)
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
-        .select("id", group, "blocks", F.explode(F.when(F.col("id") == F.col("head"), every).otherwise(F.array(own))).alias("low"))
-        .withColumn("high", F.col("low")),
-        "cells",
-    )
-    found = connected_components(compare(cells.drop("blocks")))
-    cut = cells.filter("blocks > 1").select("id", group, "blocks").distinct()
-    if cut.isEmpty():
-        return found
-    found = keep(found, "joined")
-    parts = cut.join(found.select("id", F.col("component").alias("part")), "id", "left")
-    parts = keep(parts.withColumn("part", F.coalesce("part", "id")), "parts")
-    main = parts.groupBy(group).agg(F.min_by("part", "id").alias("main"))
-    parts = parts.join(main, group).withColumn("apart", F.col("part") != F.col("main"))
-    left = parts.filter("apart").groupBy(group).agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
-    own_row = F.pmod(F.xxhash64("id"), F.col("rows"))
-    rows = F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)
-    met = F.transform(rows, lambda row: F.struct(row.alias("low"), own.alias("high")))
-    meets = F.transform(every, lambda block: F.struct(own_row.alias("low"), block.alias("high")))
-    rest = parts.join(left, group).select(
-        "id", group, F.inline(F.when(F.col("apart"), F.array_union(met, meets)).otherwise(met))
-    )
-    more = compare(keep(rest, "cells-apart"))
-    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-
-
 def _families(sets: DataFrame, likely: float) -> DataFrame:
     """Groups of sets (id, component) that keep all similar pairs together.
 
@@ -261,7 +208,7 @@ def _families(sets: DataFrame, likely: float) -> DataFrame:
             .mapInArrow(_compare_sketches(likely), "a long, b long")
         )
 
-    return _group_linked(sets.select("id", F.explode(bands).alias("bucket")), "bucket", compare)
+    return group_linked(sets.select("id", F.explode(bands).alias("bucket")), "bucket", compare, BLOCK)
 
 
 def _exact_links(percent: int):
@@ -288,12 +235,34 @@ def _exact_links(percent: int):
         union = sizes[:, None] + sizes - shared
         near = shared * 100 >= union * percent
         np.fill_diagonal(near, False)
-        a, b = _forest(near)
+        a, b = spanning_forest(near)
         return pa.table({"a": ids[a], "b": ids[b]})
 
     return links
 
 
+def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
+    """Each document (doc, digest) with its set's ``size``, its ``component_id`` and the group's ``leader``."""
+    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).withColumn("digest", F.xxhash64("text"))
+    columns = "doc long, digest long, id long, check long, size long, sketch binary"
+    measured = keep(source.mapInArrow(_sketches(words), columns), "sketches")
+    sets = distinct_sets(measured.drop("sketch"))
+    sketches = rows_of(measured.select("doc", "digest", "size", "sketch"), sets).dropDuplicates(["id"])
+    families = keep(_families(keep(sketches, "distinct-sketches"), percent / 100 - MARGIN), "families")
+    members = families.select("id", "component").union(families.selectExpr("component", "component")).distinct()
+    members = members.join(sets.select("id", "size"), "id").withColumnRenamed("component", "family")
+
+    def compare(cells: DataFrame) -> DataFrame:
+        some = hint_if_small(keep(cells.select("id").distinct(), "members"))
+        texts = rows_of(source, sets.join(some, "id"))
+        full = texts.mapInArrow(full_sets(words), "id long, shingles array<long>").dropDuplicates(["id"])
+        by_cell = cells.join(full, "id").groupBy("family", "low", "high")
+        return by_cell.applyInArrow(_exact_links(percent), "a long, b long")
+
+    found = group_linked(members, "family", compare, BLOCK_SHINGLES, F.col("size") + SET_COST)
+    return label_documents(measured.drop("sketch"), sets, found)
+
+
 def group_near_duplicates(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
@@ -311,42 +280,31 @@ def group_near_duplicates(
     joint likelihood joins them into families; inside a family the links are
     confirmed on the full sets.
 
-    NULL and blank texts have an empty set and are linked with nothing.
-    Repeated rows each keep their row. An empty table gives an empty result.
-    Keys are integers; other columns are not read.
+    NULL and blank texts have an empty set and are linked with nothing; their
+    component is their own key. Repeated rows, rows that share a key and rows
+    with a NULL key each keep their row and their links; a group of NULL keys
+    only has a NULL component. An empty table gives an empty result. Keys are
+    integers; other columns are not read.
     """
-    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    columns = "id long, size long, set_a long, set_b long, sketch binary"
-    sketched = keep(source.mapInArrow(_sketches(words), columns), "sketches")
-    classes = keep(sketched.filter("size > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id")), "equal-sets")
-    sets = sketched.join(classes.select("id"), "id").dropDuplicates(["id"])
-    families = keep(_families(keep(sets, "sets"), percent / 100 - MARGIN), "families")
-    members = families.select("id", "component").union(families.selectExpr("component", "component")).distinct()
-
-    def compare(cells: DataFrame) -> DataFrame:
-        texts = source.join(hint_if_small(keep(cells.select("id").distinct(), "members")), "id")
-        full = texts.mapInArrow(_full_sets(words), "id long, shingles array<long>")
-        by_cell = cells.join(full, "id").groupBy("family", "low", "high")
-        return by_cell.applyInArrow(_exact_links(percent), "a long, b long")
-
-    found = _group_linked(members.withColumnRenamed("component", "family"), "family", compare)
-    classes = classes.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
-    return sketched.join(classes, ["set_a", "set_b"], "left").select(
-        F.col("id").alias(key),
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),
-    )
+    found = _grouped(docs, words, percent, key, text)
+    return found.select(F.col("doc").alias(key), F.col("size").alias("n_shingles"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document that leads each near-duplicate group, with all its columns.
 
-    Of rows that repeat a doc_id, one stays.
+    Documents are told apart by ``doc_id`` and text together, so a NULL or
+    shared ``doc_id`` loses none. Rows that repeat both count as one document.
     """
-    groups = keep(group_near_duplicates(docs).filter("doc_id = component_id").select("doc_id"), "leaders")
-    rows, ids = groups.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    kept = docs.join(groups, "doc_id", "left_semi").select(docs.columns)
-    return kept if rows == ids else kept.dropDuplicates(["doc_id"])
+    leads = (F.col("size") == 0) | F.struct("doc", "digest").eqNullSafe(F.struct("leader.doc", "leader.digest"))
+    leaders = _grouped(docs, SHINGLE_WORDS, SIMILARITY_PERCENT, "doc_id", "text").filter(leads).select("doc", "digest")
+    leaders = keep(leaders, "leaders")
+    same = F.col("doc_id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("digest"))
+    kept = docs.join(leaders, same, "left_semi")
+    rows, different = leaders.count(), leaders.distinct().count()
+    if rows == different:
+        return kept
+    return kept.withColumn("_digest", F.xxhash64("text")).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def near_duplicate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
