@@ -31,6 +31,8 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 #: Bits that tell frequent phrases (16 MB); a power of two.
 FILTER_BITS = 1 << 27
+#: Rare phrases are told apart by so many bits of their hashes; if two share them, their windows stay longer.
+HASH_BITS = 40
 LOWER = lower_table()
 PIECE_BYTES = ~byte_table([(b, b) for b in b".,;:!?"] + [(0x0A, 0x0D)])
 WORD_BYTES = PIECE_BYTES & ~byte_table([(0x20, 0x20), (0x09, 0x09)])
@@ -62,16 +64,16 @@ class _Words:
         result[at] = h
         return result
 
-    def windows(self, bits: np.ndarray, longest: int) -> np.ndarray:
+    def windows(self, bits: np.ndarray, longest: int, known: int) -> np.ndarray:
         """How many words stay in the window that each word leads; 0 if it is rare itself.
 
-        All phrases inside a window pass the filter, but for those of ``longest`` words.
+        All phrases of up to ``known`` words inside a window pass the filter.
         """
         length = np.zeros(len(self.left), np.int64)
         inside = np.ones(len(self.left), bool)
         for n in range(1, longest + 1):
             inside &= self.left >= n
-            if n < longest:
+            if n <= known:
                 bit = self.phrases(n) & np.uint64(64 * len(bits) - 1)
                 inside &= (bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
             length[inside] = n
@@ -85,8 +87,8 @@ def _count_phrases(length: int, bits: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             words = _Words(part)
-            hashes = words.phrases(length)[words.windows(bits.value, length) == length]
-            hashes, counts = np.unique(hashes, return_counts=True)
+            hashes = words.phrases(length)[words.windows(bits.value, length, length - 1) == length]
+            hashes, counts = np.unique(hashes & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["phrase", "n"])
 
     return count
@@ -98,7 +100,7 @@ def _count_windows(longest: int, bits: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             words = _Words(part)
-            length = words.windows(bits.value, longest)
+            length = words.windows(bits.value, longest, longest)
             following = np.pad(words.hashes, (0, longest))
             h = words.langs
             for k in range(longest):
@@ -116,9 +118,9 @@ def _names(longest: int) -> list[str]:
 
 
 def _frequent_bits(docs: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bitmap with the bits of all phrases of less than ``longest`` words that occur ``least`` times."""
+    """A bitmap with the bits of all phrases of up to ``longest`` words that occur ``least`` times."""
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    for length in range(1, longest):
+    for length in range(1, longest + 1):
         shared = docs.sparkSession.sparkContext.broadcast(bits)
         counted = docs.mapInArrow(_count_phrases(length, shared), "phrase long, n long").groupBy("phrase")
         place = F.col("phrase").bitwiseAND(FILTER_BITS - 1)
