@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def _count_phrases(length: int, bits: Broadcast):
 
 
 def _count_windows(longest: int, bits: Broadcast):
-    """The different windows of each slice of texts, one column per word, and how often each occurs."""
+    """The different windows of each slice of texts, their words joined by spaces, and how often each occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -107,16 +108,13 @@ def _count_windows(longest: int, bits: Broadcast):
                 h = mix(h * np.uint64(31) + np.where(length > k, following[k : k + len(h)], np.uint64(0)))
             _, at, counts = np.unique(h, return_index=True, return_counts=True)
             columns = [words.strings.take(pa.array(at + k, mask=length[at] <= k)) for k in range(longest)]
+            joined = pc.binary_join_element_wise(*columns, " ", null_handling="skip")
             langs = part.rows.column("lang").take(pa.array(words.text[at]))
-            yield pa.RecordBatch.from_arrays([langs, *columns, pa.array(counts)], ["lang", *_names(longest), "n"])
+            yield pa.RecordBatch.from_arrays([langs, joined, pa.array(counts)], ["lang", "window", "n"])
 
     return count
 
 
-def _names(longest: int) -> list[str]:
-    return [f"w{k + 1}" for k in range(longest)]
-
-
 def _frequent_bits(docs: DataFrame, longest: int, least: int) -> np.ndarray:
     """A bitmap with the bits of all phrases of up to ``longest`` words that occur ``least`` times."""
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
@@ -139,12 +137,14 @@ def count_frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int =
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     texts = texts.withColumn("lang_hash", F.xxhash64("lang"))
-    names = _names(longest)
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_bits(texts, longest, least))
-    columns = ", ".join(["lang string", *(f"{w} string" for w in names), "n long"])
-    windows = texts.mapInArrow(_count_windows(longest, shared), columns)
-    windows = keep(windows.groupBy("lang", *names).agg(F.sum("n").alias("n")), "windows")
+    windows = texts.mapInArrow(_count_windows(longest, shared), "lang string, window string, n long")
+    windows = keep(windows.groupBy("lang", "window").agg(F.sum("n").alias("n")), "windows")
     shared.destroy()
+    # One column per word, padded with NULL; the window of a rare word is empty.
+    words = F.split(F.nullif("window", F.lit("")), " ")
+    names = [f"w{k + 1}" for k in range(longest)]
+    windows = windows.select("lang", *(F.get(words, F.lit(k)).alias(w) for k, w in enumerate(names)), "n")
     summed = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     # The ids of a ROLLUP have one bit for each column that it sums over.
     length = longest - F.bit_count("summed")
