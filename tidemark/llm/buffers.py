@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes and at most so many rows.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SLICE_ROWS = 4096
 _BASE = 0x9E3779B97F4A7C15 | 5
 

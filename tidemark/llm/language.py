@@ -22,6 +22,8 @@ TRAINING_DOCUMENTS = 60
 TRAINING_DOCUMENT = 8_000
 #: Texts are parsed in pieces of this many letters, side by side.
 PIECE = 256
+#: Bytes of text that are parsed together.
+PARSED_BYTES = 2_000_000
 UNKNOWN = "und"
 _BREAK, _PAD = 0, 1
 
@@ -173,7 +175,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, PARSED_BYTES):
             best = np.full(part.rows.num_rows, len(model.languages))
             score = np.zeros(part.rows.num_rows)
             if model.languages:
