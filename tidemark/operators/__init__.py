@@ -9,6 +9,7 @@ from tidemark.operators.aggregate import (
     row_count,
 )
 from tidemark.operators.clean import clean_events
+from tidemark.operators.notes import readings_with_notes
 from tidemark.operators.quality import (
     asset_daily_extremes,
     directory_date_mismatch,
@@ -17,7 +18,7 @@ from tidemark.operators.quality import (
     null_field_report,
     repeated_readings,
 )
-from tidemark.operators.sales import contested_sales, standing_sales, town_year_prices
+from tidemark.operators.sales import contested_sales, standing_sales, suspect_sales, town_year_prices
 from tidemark.operators.select import (
     EVENTS_PREVIEW_ORDER,
     for_asset,
@@ -49,9 +50,11 @@ __all__ = [
     "null_field_report",
     "pick_asset",
     "preview",
+    "readings_with_notes",
     "repeated_readings",
     "row_count",
     "standing_sales",
+    "suspect_sales",
     "town_year_prices",
     "trusted_readings",
     "unusable_readings",

@@ -82,3 +82,22 @@ def town_year_prices(sales: DataFrame) -> DataFrame:
         F.avg("price_paid").alias("mean_price"),
         F.percentile_approx("price_paid", 0.5, MEDIAN_ACCURACY).alias("median_price"),
     )
+
+
+def suspect_sales(sales: DataFrame, factor: int = 10) -> DataFrame:
+    """Sales whose price is at least ``factor`` times that of similar sales, or at most that part of it.
+
+    Similar are all sales of the same town, property type and UTC year, with NULL
+    equal to NULL; ``typical_price`` is their exact median and ``peers`` their
+    number. Sales without a price or date are left out. The median's state holds
+    one count per different price, so a large town needs little more than a small one.
+    """
+    year = F.year(utc_date("transaction_date"))
+    priced = sales.where(F.col("price_paid").isNotNull() & F.col("transaction_date").isNotNull())
+    priced = priced.select("id", "price_paid", "town_city", "property_type", year.alias("year"))
+    group = ["town_city", "property_type", "year"]
+    typical = priced.groupBy(*group).agg(F.median("price_paid").alias("typical_price"), F.count(F.lit(1)).alias("peers"))
+    typical = typical.withColumnsRenamed({c: f"of_{c}" for c in group})
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in group]
+    far = (F.col("price_paid") >= F.col("typical_price") * factor) | (F.col("price_paid") * F.lit(float(factor)) <= F.col("typical_price"))
+    return priced.join(typical, same).where(far).select("id", "price_paid", "typical_price", "peers")

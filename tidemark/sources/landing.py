@@ -13,7 +13,7 @@ short, so the readers set the escape to the quote character.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import double_from_text, integer_from_text
@@ -46,13 +46,14 @@ STREAM_OPTION_NAMES = frozenset(
 )
 
 
-def typed_readings(raw: DataFrame) -> DataFrame:
+def typed_readings(raw: DataFrame, *more: Column) -> DataFrame:
     """Landed fields as text to the declared reading types.
 
     ``Ts`` becomes a 64-bit integer only when it is an optionally signed
     run of digits ('1569900000.0' and 'n/a' give NULL); ``Value`` a double
     only when it is a decimal number such as 0.25, -999 or 8.5e-7 ('oops',
     'NaN' and '1d' give NULL). One projection; a bad field nulls only itself.
+    ``more`` columns follow the seven declared ones.
     """
     return raw.select(
         F.col("AssetNumber"),
@@ -62,6 +63,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         F.col("year"),
         F.col("month"),
         F.col("day"),
+        *more,
     )
 
 
@@ -83,6 +85,7 @@ def read_landing_stream(
     *,
     max_files_per_trigger: int = 100,
     include_existing_files: bool = True,
+    with_landed_at: bool = False,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The landing zone as an unbounded stream of rows from newly seen files.
@@ -92,7 +95,8 @@ def read_landing_stream(
     in the same micro-batch. ``max_files_per_trigger`` caps the files each
     micro-batch admits. A file counts as new whatever its modification time, so the
     stream remembers every file it has seen; archiving processed files keeps
-    the landing zone, and with it each listing, small.
+    the landing zone, and with it each listing, small. ``with_landed_at``
+    adds the column ``landed_at``, the time of the row's file.
     """
     extra = dict(options or {})
     unknown = sorted(set(extra) - STREAM_OPTION_NAMES)
@@ -111,7 +115,8 @@ def read_landing_stream(
     )
     for key, value in extra.items():
         reader = reader.option(key, str(value))
-    return typed_readings(reader.csv(root))
+    landed_at = [F.col("_metadata.file_modification_time").alias("landed_at")] if with_landed_at else []
+    return typed_readings(reader.csv(root), *landed_at)
 
 
 def landing_file_list(spark: SparkSession, root: str) -> DataFrame:

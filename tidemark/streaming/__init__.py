@@ -1,5 +1,6 @@
 """Structured Streaming ingest of the landing zone."""
 
+from tidemark.streaming.daily_report import read_daily_report, start_daily_report
 from tidemark.streaming.ingest import (
     DEFAULT_MAX_FILES_PER_TRIGGER,
     DEFAULT_QUERY_NAME,
@@ -13,6 +14,7 @@ from tidemark.streaming.ingest import (
     micro_batch_admissions,
     start_ingest,
     stop_streams,
+    without_resends,
 )
 
 __all__ = [
@@ -26,6 +28,9 @@ __all__ = [
     "await_drained",
     "committed_batches",
     "micro_batch_admissions",
+    "read_daily_report",
+    "start_daily_report",
     "start_ingest",
     "stop_streams",
+    "without_resends",
 ]

@@ -1,13 +1,16 @@
 """Stream landed reading files into the cleaned events table.
 
-The stream is stateless: each new file is parsed with the declared schema,
+By default the stream is stateless: each new file is parsed with the declared schema,
 cleaned, grouped by asset into a few files per micro-batch, and appended by
 Spark's Parquet file sink (Zstandard-compressed). The
 sink and the checkpoint together give exactly-once appends: a micro-batch
 is visible only once it is recorded in the sink's commit log, a restart on
 the same checkpoint resumes after the last committed batch, and a batch cut
 off by a stop is redone in full, never half. Each file is read once, so a
-file sent again under a new name is appended again; nothing de-duplicates.
+file sent again under a new name is appended again.
+
+With a resend window the stream keeps state instead: it remembers the rows of
+the files that landed within the window, and a copy of one adds no row.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 import logging
 import threading
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +37,10 @@ DEFAULT_QUERY_NAME = "ingest_events"
 DEFAULT_TRIGGER = "15 seconds"
 DEFAULT_MAX_FILES_PER_TRIGGER = 100
 
+# Remembered rows are kept on the executors' disks, not in their heaps.
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _check_sink_and_checkpoint(spark: SparkSession, location: str, checkpoint: str) -> None:
     """Refuse a new checkpoint on a sink that already holds committed batches.
@@ -48,6 +57,33 @@ def _check_sink_and_checkpoint(spark: SparkSession, location: str, checkpoint: s
         )
 
 
+def without_resends(readings: DataFrame, window: str) -> DataFrame:
+    """Landed readings with each row once, however often it is sent within ``window``.
+
+    Rows are copies if asset, time, value and comments are equal; NULL equals
+    NULL. ``window`` is a span of ``landed_at``, such as "14 days". A row is
+    remembered for that long at least and twice as long at most, so the state
+    does not grow with the age of the stream.
+    """
+    # 0.0 and -0.0 are equal numbers, but not equal bytes.
+    keyed = readings.withWatermark("landed_at", window).withColumn("_value", F.col("Value") + F.lit(0.0))
+    return keyed.dropDuplicatesWithinWatermark(["AssetNumber", "Ts", "_value", "Description"]).drop("_value")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB; the session's setting is restored."""
+    before = spark.conf.get(_STATE_STORE_KEY, None)
+    spark.conf.set(_STATE_STORE_KEY, _STATE_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE_KEY)
+        else:
+            spark.conf.set(_STATE_STORE_KEY, before)
+
+
 def start_ingest(
     spark: SparkSession,
     landing_root: str,
@@ -60,6 +96,7 @@ def start_ingest(
     available_now: bool = False,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     cluster_by_asset: bool = True,
+    resend_window: str | None = None,
     source_options: dict[str, str] | None = None,
     database_location: str | None = None,
 ) -> StreamingQuery:
@@ -79,10 +116,24 @@ def start_ingest(
     then rewrites few files, and an exact lookup prunes the other files' row
     groups through Parquet's dictionary filter. Without ``cluster_by_asset``
     files are written as the scan splits them.
+
+    With a ``resend_window`` such as "14 days", rows that are sent again within
+    it, in the same file or another one, are stored once (see
+    ``without_resends``). Files must then land with rising file times: one that
+    is older than the newest by more than the window is read, but its rows are
+    left out, and the stream's progress counts them as dropped by the watermark.
+    The rows are dealt out by their content, so files are not gathered by asset.
+    A checkpoint belongs to one choice of window or none.
     """
     source = read_landing_stream(
-        spark, landing_root, max_files_per_trigger=max_files_per_trigger, options=source_options
+        spark,
+        landing_root,
+        max_files_per_trigger=max_files_per_trigger,
+        with_landed_at=resend_window is not None,
+        options=source_options,
     )
+    if resend_window is not None:
+        source = without_resends(source, resend_window)
     database, _ = split_table_name(table)
     if database:
         ensure_database(spark, database, database_location)
@@ -91,7 +142,7 @@ def start_ingest(
     sink_location = table_location(spark, table)
     _check_sink_and_checkpoint(spark, sink_location, checkpoint)
     cleaned = clean_events(source)
-    if cluster_by_asset:
+    if cluster_by_asset and resend_window is None:
         cleaned = cleaned.hint("rebalance", "AssetNumber")
     writer = (
         cleaned.writeStream.format("parquet")
@@ -101,7 +152,8 @@ def start_ingest(
         .option("compression", storage.PARQUET_CODEC)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    query = writer.toTable(table)
+    with _state_on_disk(spark):
+        query = writer.toTable(table)
     log.info(
         "started stream %s: %s -> %s (%s), at most %d files a batch, %s",
         query_name, landing_root, table, sink_location, max_files_per_trigger,
