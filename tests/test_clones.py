@@ -281,3 +281,22 @@ def test_sorted_deep_clone_keeps_rows_and_orders_each_file(spark, source, tmp_pa
         ids = pq.read_table(row["path"], columns=["AssetNumber"]).column(0).to_pylist()
         present = [i for i in ids if i is not None]
         assert present == sorted(present) and ids[: ids.count(None)] == [None] * ids.count(None)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda t: t.withColumn("Value", F.col("Value") * 2),
+        lambda t: t.withColumnRenamed("Value", "Other"),
+        lambda t: t.drop("Value"),
+        lambda t: t.withColumn("more", F.lit(1)),
+        lambda t: t.where("Value > 0"),
+        lambda t: t.limit(1),
+        lambda t: t.union(t),
+    ],
+)
+def test_shallow_clone_refuses_a_changed_table(spark, tmp_path, change):
+    table = str(tmp_path / "table")
+    spark.createDataFrame([("1", 1.0), ("2", 2.0)], "AssetNumber string, Value double").write.parquet(table)
+    with pytest.raises(ValueError, match="shallow clone"):
+        shallow_clone(spark, change(spark.read.parquet(table)), str(tmp_path / "clone"))

@@ -137,19 +137,27 @@ def _init_clone(spark: SparkSession, location: str, schema: T.StructType, paths:
     _commit_version(spark, location, _next_version(spark, location), paths)
 
 
+def _is_plain_scan(source: DataFrame) -> bool:
+    """Whether ``source`` reads files and changes nothing, neither rows nor columns."""
+    plan = source._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "SubqueryAlias":  # the name of a table
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def shallow_clone(spark: SparkSession, source: DataFrame, location: str) -> DataFrame:
     """Clone a table by recording its committed files; copies no data.
 
-    ``source`` is an unfiltered scan of the table, such as ``spark.table``:
-    its input files honour a streaming sink's commit log, so files of an
-    unfinished micro-batch are not recorded. A selection of rows is refused. When a clone already exists at
-    ``location`` it is returned unchanged, not refreshed.
+    ``source`` is the table as it is, such as ``spark.table``: its input files
+    honour a streaming sink's commit log, so files of an unfinished micro-batch
+    are not recorded. Since the clone reads the same files, a source that selects
+    rows or changes, renames, drops or adds columns is refused. When a clone
+    already exists at ``location`` it is returned unchanged, not refreshed.
     """
     if not clone_exists(spark, location):
+        if not _is_plain_scan(source):
+            raise ValueError("a shallow clone needs a whole table as its source, not a selection or a change of its rows")
         paths = [storage.listed_path(p) for p in source.inputFiles()]
-        listed = spark.read.schema(source.schema).parquet(*paths).count() if paths else 0
-        if source.count() != listed:
-            raise ValueError("a shallow clone needs a whole table as its source, not a selection of its rows")
         _init_clone(spark, location, source.schema, paths)
     return read_clone(spark, location)
 
