@@ -1,6 +1,7 @@
 """Streams that remember: resent rows, and the daily report with its late rows."""
 
 import os
+import random
 from datetime import date, datetime, timezone
 
 import pytest
@@ -8,7 +9,14 @@ import pytest
 from landed_files import write_file
 from tidemark.operators import clean_events
 from tidemark.sources import read_landing
-from tidemark.streaming import await_drained, daily_report, read_daily_report, start_daily_report, start_ingest
+from tidemark.streaming import (
+    await_drained,
+    daily_report,
+    read_daily_report,
+    start_daily_report,
+    start_ingest,
+    start_silence_alarms,
+)
 
 HEADER = "asset,ts,value,comments\n"
 
@@ -82,3 +90,42 @@ def test_a_micro_batch_that_runs_again_counts_once(spark, tmp_path):
     unfinished = tmp_path / "batch=3" / "0"
     unfinished.mkdir(parents=True)
     assert daily_report._sums(spark, str(tmp_path)).first()["readings"] == 3
+
+
+def _alarms_second_by_second(rows, limit, end):
+    """Brute force: ``rows`` are (asset, reading, landed) in seconds."""
+    found = []
+    for asset in {r[0] for r in rows}:
+        own, overdue = [r for r in rows if r[0] == asset and r[1] <= r[2]], False
+        for now in range(min((r[2] for r in own), default=end + 1), end + 1):
+            last = max(r[1] for r in own if r[2] <= now)
+            if last + limit <= now and not overdue:
+                found.append((asset, last, now))
+            overdue = last + limit <= now
+    return sorted(found)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 4, 100])
+def test_silent_assets_raise_one_alarm(spark, tmp_path, root, files_per_batch, monkeypatch):
+    monkeypatch.setattr("tidemark.streaming.alarms.SECONDS_PER_HOUR", 10)  # hours of ten seconds
+    rng, start, rows = random.Random(1), 1569888000, []
+
+    def run():
+        query = start_silence_alarms(
+            spark, root, str(tmp_path / "checkpoint"), str(tmp_path / "alarms"),
+            available_now=True, max_files_per_trigger=files_per_batch,
+        )
+        await_drained(query, 300)
+        found = spark.read.parquet(str(tmp_path / "alarms")).selectExpr("asset", "unix_seconds(last_reading)", "unix_seconds(raised_at)")
+        return sorted(map(tuple, found.collect()))
+
+    # Readings are made up for the test.
+    landed = sorted(rng.sample(range(200), 24))
+    for part in (landed[:12], landed[12:]):
+        for at in part:
+            batch = [(asset, start + at - rng.choice([-3, 0, 1, 5, 19, 20, 21, 60]), start + at) for asset in (1, 2, 3) if rng.random() < 0.3]
+            rows += batch
+            lines = [f"0{asset},{reading},1," for asset, reading, _ in batch] + ["x,1,1,", "9,,1,"]
+            land(root, f"{at}.csv", datetime.fromtimestamp(start + at, timezone.utc).replace(tzinfo=None).isoformat(), lines)
+        assert run() == _alarms_second_by_second(rows, 20, start + part[-1])
+    assert run() == _alarms_second_by_second(rows, 20, start + landed[-1])

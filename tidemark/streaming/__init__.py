@@ -1,5 +1,6 @@
 """Structured Streaming ingest of the landing zone."""
 
+from tidemark.streaming.alarms import silence_alarms, start_silence_alarms
 from tidemark.streaming.daily_report import read_daily_report, start_daily_report
 from tidemark.streaming.ingest import (
     DEFAULT_MAX_FILES_PER_TRIGGER,
@@ -29,8 +30,10 @@ __all__ = [
     "committed_batches",
     "micro_batch_admissions",
     "read_daily_report",
+    "silence_alarms",
     "start_daily_report",
     "start_ingest",
+    "start_silence_alarms",
     "stop_streams",
     "without_resends",
 ]

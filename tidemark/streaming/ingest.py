@@ -71,7 +71,7 @@ def without_resends(readings: DataFrame, window: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams that start inside keep their state in RocksDB; the session's setting is restored."""
     before = spark.conf.get(_STATE_STORE_KEY, None)
     spark.conf.set(_STATE_STORE_KEY, _STATE_STORE)
@@ -152,7 +152,7 @@ def start_ingest(
         .option("compression", storage.PARQUET_CODEC)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    with _state_on_disk(spark):
+    with state_on_disk(spark):
         query = writer.toTable(table)
     log.info(
         "started stream %s: %s -> %s (%s), at most %d files a batch, %s",
