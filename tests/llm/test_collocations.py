@@ -49,7 +49,7 @@ def rows():
         return "".join(p + rng.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n", "\r\n", "!"]) for p in parts)
 
     rows = [(text(), rng.choice(["en", "en", "fr", None, "und", "É"]), 1, 1) for _ in range(500)]
-    return [*rows, rows[0], rows[0], ("", "en", 1, 1), (None, "en", 1, 1), ("word " * 30_000, "xx", 1, 1), ("?!", "empty", 1, 1)]
+    return [*rows, rows[0], rows[0], ("", "en", 1, 1), (None, "en", 1, 1), ("word " * 30_000, "xx", 1, 1), ("?!", "empty", 1, 1), ("seldom w1 w2 seen", "en", 1, 1)]
 
 
 @pytest.mark.parametrize(("least", "top"), [(30, 2000), (3, 25)])

@@ -108,7 +108,8 @@ def _count_windows(longest: int, bits: Broadcast):
                 h = mix(h * np.uint64(31) + np.where(length > k, following[k : k + len(h)], np.uint64(0)))
             _, at, counts = np.unique(h, return_index=True, return_counts=True)
             columns = [words.strings.take(pa.array(at + k, mask=length[at] <= k)) for k in range(longest)]
-            joined = pc.binary_join_element_wise(*columns, " ", null_handling="skip")
+            # Arrow leaves out rows in which all parts are NULL.
+            joined = pc.binary_join_element_wise(columns[0].fill_null(""), *columns[1:], " ", null_handling="skip")
             langs = part.rows.column("lang").take(pa.array(words.text[at]))
             yield pa.RecordBatch.from_arrays([langs, joined, pa.array(counts)], ["lang", "window", "n"])
 
