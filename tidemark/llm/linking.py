@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import keep
+from tidemark.llm.tables import hint_if_small, keep
 
 
 def spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +97,8 @@ def rows_of(rows: DataFrame, sets: DataFrame) -> DataFrame:
     Repeated rows come repeatedly.
     """
     named = sets.select("id", F.col("member.doc").alias("of"), F.col("member.digest").alias("digest"))
+    # Long texts and sketches stay where they are if the names are few.
+    named = hint_if_small(keep(named, "named-rows"))
     return rows.join(named, "digest").filter(F.col("doc").eqNullSafe(F.col("of"))).drop("doc", "digest", "of")
 
 
