@@ -8,8 +8,11 @@ from tidemark.operators.aggregate import (
     max_asset_hourly_average,
     row_count,
 )
+from tidemark.operators.bands import daily_summaries, monthly_value_bands
 from tidemark.operators.clean import clean_events
+from tidemark.operators.levels import level_shifts
 from tidemark.operators.notes import readings_with_notes
+from tidemark.operators.price_index import repeat_sales_index
 from tidemark.operators.quality import (
     asset_daily_extremes,
     directory_date_mismatch,
@@ -37,6 +40,7 @@ __all__ = [
     "clean_events",
     "contested_sales",
     "daily_average",
+    "daily_summaries",
     "directory_date_mismatch",
     "for_asset",
     "for_asset_numeric",
@@ -45,12 +49,15 @@ __all__ = [
     "hourly_average_all_assets",
     "landing_partitions",
     "late_reading_lag",
+    "level_shifts",
     "max_asset",
     "max_asset_hourly_average",
+    "monthly_value_bands",
     "null_field_report",
     "pick_asset",
     "preview",
     "readings_with_notes",
+    "repeat_sales_index",
     "repeated_readings",
     "row_count",
     "standing_sales",

@@ -8,24 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# A landed reading file: four CSV fields bound by position (the file header
-# is skipped whatever its names), then the three year=/month=/day= directory
-# values found by partition discovery.
-LANDING_SCHEMA = T.StructType(
-    [
-        T.StructField("AssetNumber", T.StringType(), True),
-        T.StructField("Ts", T.LongType(), True),
-        T.StructField("Value", T.DoubleType(), True),
-        T.StructField("Description", T.StringType(), True),
-        T.StructField("year", T.IntegerType(), True),
-        T.StructField("month", T.IntegerType(), True),
-        T.StructField("day", T.IntegerType(), True),
-    ]
-)
-
-# The same file as bound by position before conversion: the time and the
-# value are taken as text and converted by strict rules (see
-# tidemark.functions.text), giving LANDING_SCHEMA.
+# A landed reading file: four CSV fields bound by position (the file header is
+# skipped whatever its names), then the year=/month=/day= directory values. Time
+# and value are taken as text and converted by strict rules (see
+# tidemark.functions.text).
 LANDING_TEXT_SCHEMA = T.StructType(
     [
         T.StructField("AssetNumber", T.StringType(), True),
