@@ -9,6 +9,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -157,25 +158,60 @@ def test_repeated_passages_equal_brute_force(docs, rows):
         assert hashlib.sha256(r["kept"]).digest() == hashlib.sha256(bytes(x for k, x in enumerate(b) if k not in gone)).digest()
 
 
-def test_search_equals_brute_force(docs, rows):
+def test_search_equals_brute_force(docs, rows, monkeypatch):
     counts = {i: collections.Counter(WORD.findall(lower(text))) for i, text, *_ in rows}
     holding = collections.Counter(w for c in counts.values() for w in c)
     n, mean = len(rows), sum(sum(c.values()) for c in counts.values()) / len(rows)
     queries = docs.filter("doc_id % 10 = 0").select(F.col("doc_id").alias("query_id"), "text")
-    want = set()
+    want = {}
     for q in range(0, n, 10):
         scores = []
         for i, c in counts.items():
             norm = 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)
             idf = {w: math.log1p((n - holding[w] + 0.5) / (holding[w] + 0.5)) for w in counts[q] if w in c}
             if idf:
-                scores.append((-round(sum(x * c[w] * 2.2 / (c[w] + norm) for w, x in idf.items()), 2), i))
-        want |= {(q, -s) for s, _ in sorted(scores)[:5]}
-    for at_once in (4000, 3):
+                scores.append((-round(sum(x * c[w] * 2.2 / (c[w] + norm) for w, x in idf.items()), 9), i))
+        for rank, (score, i) in enumerate(sorted(scores)[:5], 1):
+            want[q, rank] = i, pytest.approx(-score)
+    for at_once, frequent, block in ((4000, 1024, 64), (3, 20, 4), (4000, 0, 1)):
+        monkeypatch.setattr(search, "FREQUENT", frequent)
+        monkeypatch.setattr(search, "BLOCK", block)
         found = search.search_documents(docs, queries, top=5, at_once=at_once).collect()
-        for r in found:
-            assert any(q == r["query_id"] and abs(s - r["score"]) < 0.02 for q, s in want)
-        assert len(found) == len({(r["query_id"], r["rank"]) for r in found})
+        assert {(r["query_id"], r["rank"]): (r["doc_id"], r["score"]) for r in found} == want
+        assert len(found) == len(want)
+
+
+def test_blocks_that_cannot_win_are_not_scored():
+    texts = [f"{'red green blue' if i < 200 else 'uno dos tres'} w{i}" for i in range(400)]
+    ends = np.cumsum([0] + [len(t) for t in texts])
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    queries = search._read_queries([(0, "red green blue"), (1, "w399")])
+    queries = queries._replace(weights=np.ones(len(queries.words)), order=np.arange(len(queries.words)), mean_length=4.0)
+    for frequent in (0, 4):
+        index = search._index(np.arange(400), data, ends, queries, frequent)
+        holds = np.zeros((2, frequent))
+        word = np.repeat(np.arange(4), np.diff(queries.firsts))
+        if frequent:
+            holds[queries.queries, word] = 1
+        bounds = np.array([search._bounds(b, index, queries, holds) for b in range(7)])
+        every = [search._scores(b, np.arange(2), index, queries, holds).max(axis=0) for b in range(7)]
+        assert np.all(bounds >= np.array(every) - 1e-9)
+        assert (bounds[:, 0] == 0).sum() >= 3 and (bounds[:, 1] > 0).sum() == 1
+
+
+def test_items_that_share_a_passage_are_listed_once_per_text():
+    shared = " ".join(f"word{i}" for i in range(20))
+    items = [(f"i{i:04}", f"{shared} own{i}") for i in range(4_000)] + [("alone", "another text that has just about ten words in it")]
+    windows = contamination.item_windows(items)
+    # All eleven windows of the passage occur in the same items.
+    assert len(np.unique(windows.alike)) == 4_002
+    text = ((shared + " . ") * 300).encode()
+    hashes, first = contamination._hashed_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    tracemalloc.start()
+    _, found = contamination._matches(hashes, first, windows)
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()
+    assert found.to_pylist() == [[name for name, _ in items[:4_000]]]
 
 
 def test_language_of_held_out_texts(spark):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import Fingerprints, byte_table, lower_table, text_slices, word_spans
+from tidemark.llm.buffers import Fingerprints, byte_table, lower_table, mix, text_slices, word_spans
 from tidemark.llm.tables import read_table
 
 #: Words that must match one after another; shorter items must match whole.
@@ -28,6 +28,7 @@ class Windows(NamedTuple):
     ``vocabulary`` holds the hashes of all their words in order, and ``words``
     the places in it, counted from 1 (0 beyond ``lengths``). ``items`` has the
     items in which window i occurs, from ``firsts[i]`` up to ``firsts[i + 1]``.
+    ``alike`` is the first window that occurs in the same items as window i.
     """
 
     vocabulary: np.ndarray
@@ -35,6 +36,7 @@ class Windows(NamedTuple):
     lengths: np.ndarray
     items: np.ndarray
     firsts: np.ndarray
+    alike: np.ndarray
     names: list[str]
 
 
@@ -60,7 +62,11 @@ def item_windows(items: list[tuple[str, str]], window: int = WINDOW) -> Windows:
     words, same = np.unique(words, axis=0, return_inverse=True)
     pairs = np.unique(np.stack([same.ravel(), owner], axis=1), axis=0)
     firsts = np.searchsorted(pairs[:, 0], np.arange(len(words) + 1))
-    return Windows(vocabulary, words, (words != 0).sum(axis=1), pairs[:, 1], firsts, [name for name, _ in items])
+    sets = np.zeros(len(pairs) + 1, np.uint64)
+    np.cumsum(mix(pairs[:, 1].astype(np.uint64) + np.uint64(1)), out=sets[1:])
+    _, example, kind = np.unique(sets[firsts[1:]] - sets[firsts[:-1]], return_index=True, return_inverse=True)
+    names = [name for name, _ in items]
+    return Windows(vocabulary, words, (words != 0).sum(axis=1), pairs[:, 1], firsts, example[kind.ravel()], names)
 
 
 def _suffix_array(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -135,13 +141,22 @@ def _matches(hashes: np.ndarray, first: np.ndarray, windows: Windows) -> tuple[p
     runs = pa.StructArray.from_arrays(
         [pa.array(starts - first[text], pa.int32()), pa.array(stops - first[text], pa.int32())], ["start", "end"]
     )
+    upto = np.arange(texts + 1)
+    owner, item = _items_of(np.searchsorted(first, at, "right") - 1, window, windows)
+    names = pa.array(windows.names, pa.string()).take(pa.array(item, pa.int64()))
+    return _lists(np.searchsorted(text, upto), runs), _lists(np.searchsorted(owner, upto), names)
+
+
+def _items_of(text: np.ndarray, window: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (text, item) pairs behind some (text, window) hits, in order.
+
+    Many items can share a passage, and a text can repeat it. So each text lists
+    the items of its windows once for all windows that occur in the same items.
+    """
+    text, window = np.divmod(np.unique(text * len(windows.words) + windows.alike[window]), max(1, len(windows.words)))
     counts = windows.firsts[window + 1] - windows.firsts[window]
     item = windows.items[np.repeat(windows.firsts[window] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
-    owner = np.repeat(np.searchsorted(first, at, "right") - 1, counts)
-    pairs = np.unique(np.stack([owner, item], axis=1), axis=0)
-    names = pa.array([windows.names[i] for i in pairs[:, 1]], pa.string())
-    upto = np.arange(texts + 1)
-    return _lists(np.searchsorted(text, upto), runs), _lists(np.searchsorted(pairs[:, 0], upto), names)
+    return np.divmod(np.unique(np.repeat(text, counts) * len(windows.names) + item), max(1, len(windows.names)))
 
 
 def _blocks(benchmark: DataFrame, words: int) -> Iterator[list[tuple[str, str]]]:

@@ -17,10 +17,13 @@ TOP = 10
 K1, B = 1.2, 0.75
 #: Queries that are searched in one pass over the documents; more go in turn.
 QUERIES = 4_000
-#: The most frequent query words are scored by matrix products, the others by postings.
+#: Postings of the most frequent query words are kept as a matrix, the others as lists.
 FREQUENT = 1024
 #: Documents in a block of the index.
 BLOCK = 64
+#: Scores are kept to this many places, so that equal texts have equal scores.
+PLACES = 9
+ROUNDING = 1e-6
 WORD_BYTES = byte_table([(0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)])
 LOWER = lower_table()
 
@@ -108,43 +111,93 @@ def _best(query: np.ndarray, doc: np.ndarray, score: np.ndarray, top: int) -> tu
     return query[use], doc[use], score[use]
 
 
+class Index(NamedTuple):
+    """An inverted index of some documents, for the words of the queries.
+
+    Documents that share their most telling frequent word stand together, in
+    blocks of ``BLOCK``. ``frequent`` holds the values of frequent words by
+    document. Posting i says that the document ``docs[i]`` holds the rare word
+    ``words[i]`` with ``values[i]``; those of block b start at ``firsts[b]``.
+    """
+
+    ids: np.ndarray
+    frequent: np.ndarray
+    docs: np.ndarray
+    words: np.ndarray
+    values: np.ndarray
+    firsts: np.ndarray
+
+
+def _index(ids: np.ndarray, data: np.ndarray, ends: np.ndarray, q: Queries, frequent: int) -> Index:
+    text, hashes, times, lengths = _counts(data, ends)
+    known, word = _places(q.words, hashes)
+    text, times = text[known], times[known]
+    value = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[text] / q.mean_length))
+    often = q.order[word] < frequent
+    dense = np.zeros((len(ids), frequent))
+    dense[text[often], q.order[word[often]]] = value[often]
+    together = np.argsort(dense.argmax(axis=1), kind="stable") if frequent else np.arange(len(ids))
+    place = np.empty(len(ids), np.int64)
+    place[together] = np.arange(len(ids))
+    doc, word, value = place[text[~often]], word[~often], value[~often] * q.weights[word[~often]]
+    order = np.lexsort((word, doc // BLOCK))
+    doc = doc[order]
+    firsts = np.searchsorted(doc // BLOCK, np.arange(-(-len(ids) // BLOCK) + 1))
+    return Index(ids[together], dense[together], doc, word[order], value[order], firsts)
+
+
+def _queries_of(words: np.ndarray, q: Queries) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``words`` the queries that hold it: (position in ``words``, query)."""
+    size = q.firsts[words + 1] - q.firsts[words]
+    at = np.arange(size.sum()) + np.repeat(q.firsts[words] - (np.cumsum(size) - size), size)
+    return np.repeat(np.arange(len(words)), size), q.queries[at]
+
+
+def _bounds(block: int, index: Index, q: Queries, holds: np.ndarray) -> np.ndarray:
+    """For each query a score that no document of the block exceeds: its words' block maxima together."""
+    low, high = index.firsts[block : block + 2]
+    words = index.words[low:high]
+    new = np.flatnonzero(np.diff(words, prepend=-1))
+    highest = np.maximum.reduceat(index.values[low:high], new) if len(new) else np.zeros(0)
+    word, query = _queries_of(words[new], q)
+    frequent = index.frequent[block * BLOCK : (block + 1) * BLOCK].max(axis=0)
+    return holds @ frequent + np.bincount(query, highest[word], len(q.ids))
+
+
+def _scores(block: int, open_: np.ndarray, index: Index, q: Queries, holds: np.ndarray) -> np.ndarray:
+    """The scores of the block's documents for the queries ``open_``."""
+    low, high = index.firsts[block : block + 2]
+    column = np.full(len(q.ids), -1)
+    column[open_] = np.arange(len(open_))
+    post, query = _queries_of(index.words[low:high], q)
+    use = column[query] >= 0
+    post, at = post[use], column[query[use]]
+    scores = index.frequent[block * BLOCK : (block + 1) * BLOCK] @ holds[open_].T
+    cell = (index.docs[low:high][post] - block * BLOCK) * len(open_) + at
+    scores += np.bincount(cell, index.values[low:high][post], scores.size).reshape(scores.shape)
+    return np.round(scores, PLACES)
+
+
 def _search(shared, top: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q: Queries = shared.value
         count, frequent = len(q.ids), min(FREQUENT, len(q.words))
-        holds = np.zeros((frequent, count), np.float32)
+        holds = np.zeros((count, frequent))
         word = np.repeat(np.arange(len(q.words)), np.diff(q.firsts))
         often = q.order[word] < frequent
-        holds[q.order[word[often]], q.queries[often]] = q.weights[word[often]]
+        holds[q.queries[often], q.order[word[often]]] = q.weights[word[often]]
         best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         least = np.zeros(count)
         for part in text_slices(batches, "text"):
-            ids = part.rows.column("id").to_numpy()
-            text, hashes, times, lengths = _counts(part.data, part.ends)
-            known, place = _places(q.words, hashes)
-            text, times = text[known], times[known]
-            value = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[text] / q.mean_length))
-            often = q.order[place] < frequent
-            dense = np.zeros((len(ids), frequent), np.float32)
-            dense[text[often], q.order[place[often]]] = value[often]
-            text, place, value = text[~often], place[~often], value[~often] * q.weights[place[~often]]
-            size = q.firsts[place + 1] - q.firsts[place]
-            post = np.repeat(np.arange(len(place)), size)
-            query = q.queries[np.arange(len(post)) + np.repeat(q.firsts[place] - (np.cumsum(size) - size), size)]
+            index = _index(part.rows.column("id").to_numpy(), part.data, part.ends, q, frequent)
             new = [best]
-            for at in range(0, len(ids), BLOCK):
-                to = min(at + BLOCK, len(ids))
-                low, high = np.searchsorted(text[post], [at, to])
-                cell = (text[post[low:high]] - at) * count + query[low:high]
-                rare = np.bincount(cell, value[post[low:high]], (to - at) * count).reshape(to - at, count)
-                # No document of the block scores higher than its largest values together.
-                bound = dense[at:to].max(axis=0) @ holds + rare.max(axis=0)
-                open_ = np.flatnonzero((bound > 0) & (bound >= least - 0.01))
-                if not len(open_):
-                    continue
-                score = dense[at:to] @ (holds if len(open_) == count else holds[:, open_]) + rare[:, open_]
-                doc, k = np.nonzero((score > 0) & (score >= least[open_] - 0.01))
-                new.append((open_[k], ids[at + doc], np.round(score[doc, k], 3)))
+            for block in range(len(index.firsts) - 1):
+                bound = _bounds(block, index, q, holds)
+                open_ = np.flatnonzero((bound > 0) & (bound >= least - ROUNDING))
+                if len(open_):
+                    score = _scores(block, open_, index, q, holds)
+                    doc, k = np.nonzero((score > 0) & (score >= least[open_]))
+                    new.append((open_[k], index.ids[block * BLOCK + doc], score[doc, k]))
             best = _best(*(np.concatenate([x[i] for x in new]) for i in range(3)), top)
             full = np.bincount(best[0], minlength=count) == top
             lowest = np.full(count, np.inf)
@@ -160,14 +213,15 @@ def search_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, at_onc
     """The ``top`` documents for each query by BM25: (query_id, rank, doc_id, score).
 
     ``docs`` has (doc_id, text), ``queries`` (query_id, text). Every shard of
-    documents is indexed and searched on its own with the word statistics of all
-    documents, and the shards' best are merged, so the result is exact. A block
-    of documents whose largest values together can't reach a query's best
-    documents so far is skipped for it.
+    documents gets an inverted index and is searched on its own with the word
+    statistics of all documents, and the shards' best are merged, so the result is
+    exact. The index knows each word's largest value in a block of documents.
+    Where a query's largest values together can't reach its best documents so
+    far, the block is skipped for it without scoring any document.
 
     A word counts once in a query, whatever its case. Documents without a common
     word aren't listed, so NULL and blank texts find nothing and are not found.
-    Scores are rounded to three places; ties go to the smaller id. Repeated
+    Ties go to the smaller id. Repeated
     documents are listed one by one. Queries go in blocks of ``at_once``.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
