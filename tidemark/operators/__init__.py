@@ -10,7 +10,7 @@ from tidemark.operators.aggregate import (
 )
 from tidemark.operators.bands import daily_summaries, monthly_value_bands
 from tidemark.operators.clean import clean_events
-from tidemark.operators.levels import level_shifts
+from tidemark.operators.levels import hourly_readings, level_shifts
 from tidemark.operators.notes import readings_with_notes
 from tidemark.operators.price_index import repeat_sales_index
 from tidemark.operators.quality import (
@@ -31,6 +31,7 @@ from tidemark.operators.select import (
     preview,
 )
 from tidemark.operators.silences import asset_silences
+from tidemark.operators.standins import standin_assets
 from tidemark.operators.trusted import trusted_readings, unusable_readings
 
 __all__ = [
@@ -60,6 +61,7 @@ __all__ = [
     "repeat_sales_index",
     "repeated_readings",
     "row_count",
+    "standin_assets",
     "standing_sales",
     "suspect_sales",
     "town_year_prices",

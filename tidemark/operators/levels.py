@@ -65,22 +65,16 @@ def _asset_runs(hours: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def level_shifts(events: DataFrame) -> DataFrame:
-    """The runs of hours over which each asset's readings kept to one level.
-
-    Every distinct reading counts once, except ``MISSING_READING``; readings
-    outside the range of timestamps have no hour and are left out. The runs are
-    those with the least squared distance of the readings from their run's mean,
-    plus a penalty per run of 3 ln(hours) times the variance within an hour. An
-    asset without two readings in any hour is one run, as is a steady one.
+def hourly_readings(events: DataFrame) -> DataFrame:
+    """Per asset and hour the number of distinct readings, their mean and their squared distance from it.
 
-    Readings shrink to one row per asset and hour before an asset's hours meet in
-    one task, so that a task grows with the time covered, not with the readings.
+    ``hour`` is the epoch second at which the hour begins. ``MISSING_READING`` and
+    readings outside the range of timestamps are left out.
     """
     second = F.unix_seconds("EventDate")
     # The sum of equal values divided by their number can differ from the value.
     mean = F.when(F.min("Value") == F.max("Value"), F.min("Value")).otherwise(F.avg("Value"))
-    hours = (
+    return (
         trusted_readings(events)
         .where((F.col("Value") != MISSING_READING) & F.col("EventDate").isNotNull())
         .groupBy("asset", (second - F.pmod(second, F.lit(SECONDS_PER_HOUR))).alias("hour"))
@@ -90,7 +84,21 @@ def level_shifts(events: DataFrame) -> DataFrame:
             (F.var_pop("Value") * F.count(F.lit(1))).alias("spread"),
         )
     )
-    runs = hours.groupBy("asset").applyInPandas(
+
+
+def level_shifts(events: DataFrame) -> DataFrame:
+    """The runs of hours over which each asset's readings kept to one level.
+
+    Every distinct reading counts once, except ``MISSING_READING``; readings
+    outside the range of timestamps have no hour and are left out. The runs are
+    those with the least squared distance of the readings from their run's mean,
+    plus a penalty per run of 3 ln(hours) times the variance within an hour. An
+    asset without two readings in any hour is one run, as is a steady one.
+
+    Readings shrink to one row per asset and hour before an asset's hours meet in
+    one task, so that a task grows with the time covered, not with the readings.
+    """
+    runs = hourly_readings(events).groupBy("asset").applyInPandas(
         _asset_runs, "asset long, first long, last long, readings long, level double"
     )
     return runs.select(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.operators.bands import daily_summaries, monthly_value_bands
+from tidemark.operators.levels import hourly_readings
 from tidemark.operators.sales import contested_sales, standing_sales
+from tidemark.operators.standins import standin_assets
 from tidemark.operators.trusted import trusted_readings, unusable_readings
 from tidemark.storage import PARQUET_CODEC
 
@@ -30,3 +32,9 @@ def summarised_value_bands(events: DataFrame, summaries: str) -> DataFrame:
     """Monthly bands from the daily summaries, which are written to ``summaries`` first."""
     _store(daily_summaries(events), summaries)
     return monthly_value_bands(events.sparkSession.read.parquet(summaries))
+
+
+def stored_standins(events: DataFrame, hourly: str) -> DataFrame:
+    """Stand-ins for each asset from its hourly means, which are written to ``hourly`` first."""
+    _store(hourly_readings(events).select("asset", "hour", "mean"), hourly)
+    return standin_assets(events.sparkSession.read.parquet(hourly))
