@@ -307,6 +307,31 @@ def test_rules_and_trees_judge_urls(spark):
     assert found[904][1:4] == ("a.net", "", None) and found[900][1:4] == found[901][1:4] == ("", "", None)
 
 
+def test_trees_judge_urls_by_their_form(spark):
+    rng = random.Random(5)
+    # Made-up hosts: those under a "bad" name carry digits and queries, wherever they are.
+    rules = [urls.Rule("allow", "good.com", "/"), urls.Rule("block", "bad.com", "/"), urls.Rule("block", "net", "/es/")]
+
+    def plain(end):
+        return f"https://{''.join(rng.choices('aeiklmnorst', k=8))}.{end}"
+
+    def spam(end):
+        return f"https://{rng.randrange(10**9)}-{rng.randrange(10**6)}.{end}?a={rng.random()}&b={rng.random()}&c=1"
+
+    pages = [plain("good.com/en/page") for _ in range(200)]
+    pages += [spam("bad.com/en/page") for _ in range(200)]
+    pages += [plain(f"net/{rng.choice(['es', 'en', 'de', 'it'])}/page") for _ in range(200)]
+    new = [(plain("com/en/page"), "allow") for _ in range(50)] + [(spam("com/en/page"), "block") for _ in range(50)]
+    rows = list(enumerate(pages + [u for u, _ in new]))
+    found = {r["page_id"]: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    # A rule about one path of .net says nothing against the others.
+    spared = [found[i]["verdict"] for i, url in enumerate(pages) if ".net/" in url and ".net/es/" not in url]
+    assert spared.count("allow") >= 0.95 * len(spared)
+    judged = [found[len(pages) + i] for i in range(len(new))]
+    assert {r["rule"] for r in judged} == {None}
+    assert sum(r["verdict"] == verdict for r, (_, verdict) in zip(judged, new)) >= 98
+
+
 def test_licences_match_whatever_their_layout(spark):
     mit = licences.LICENCES["MIT"][0]
     texts = [

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,10 @@ from tidemark.llm.tables import keep, read_table
 #: The trees are fitted on at most about this many labelled URLs.
 TRAINING_URLS = 20_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: A leaf of a tree needs so many of them, so that a few odd URLs make no rule.
+LEAF_URLS = 20
+#: Where no rule fits, a URL is blocked if the trees give that at least this probability.
+BLOCK_FROM = 0.75
 FEATURES = ["length", "host_length", "depth", "labels", "digits", "hyphens", "parameters", "entropy", "suffix_blocked"]
 
 
@@ -57,6 +62,22 @@ def with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return urls.withColumn("_fit", fitting).withColumns({"rule": F.col("_fit.rule"), "ruled": F.col("_fit.verdict")}).drop("_fit")
 
 
+def with_labels(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The URLs that the rules say something about, with ``label`` 1 for block and 0 for allow.
+
+    A URL that a rule fits has that rule's verdict. A rule that blocks some paths
+    of a host leaves its other paths alone, so a URL there that no rule fits is
+    an example of an allowed one. Without those examples a few blocked
+    paths would make the trees block every URL of the host's suffix.
+    """
+    spared = F.lit(False)
+    for r in rules:
+        if r.verdict == "block" and r.path not in ("", "/"):
+            spared |= (F.col("host") == r.host) | F.col("host").endswith("." + r.host)
+    label = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("double")).when(spared, 0.0)
+    return urls.withColumn("label", label).filter("label is not null")
+
+
 def _entropy(text: Column) -> Column:
     """Bits per character."""
     length = F.greatest(F.length(text), F.lit(1))
@@ -116,7 +137,7 @@ def fit_urls(labelled: DataFrame, most: int = TRAINING_URLS, seed: int = 11) ->
     if kinds < 2:
         return UrlModel(None, suffixes, mean)
     rows = _vectors(sample, suffixes, mean).select("features", "label").coalesce(2)
-    trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=4, stepSize=0.3, seed=seed)
+    trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=4, stepSize=0.3, minInstancesPerNode=LEAF_URLS, seed=seed)
     return UrlModel(trees.fit(rows), suffixes, mean)
 
 
@@ -128,21 +149,22 @@ def _vectors(urls: DataFrame, suffixes: DataFrame, mean: float) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, key: str = "page_id", url: str = "url") -> DataFrame:
     """The host, path, fitting rule and verdict of every URL.
 
-    URLs that a rule covers are the labelled ones; the trees learn from their
-    lexical features and judge all others. NULL URLs and those without ``://``
+    The trees learn from the lexical features of the URLs that the rules label
+    (see ``with_labels``), and judge all URLs that no rule fits: one is blocked if
+    they are sure enough (``BLOCK_FROM``). NULL URLs and those without ``://``
     have an empty host and path, fit no rule and are judged by the trees.
     Repeated rows get the same verdict each; an empty table gives an empty
     result. Only ``key`` and ``url`` are read, whatever else the table has.
     """
     urls = pages.select(F.col(key), F.col(url).alias("url"))
     parts = with_rule(urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}), rules)
-    labelled = parts.filter("ruled is not null").withColumn("label", (F.col("ruled") == "block").cast("double"))
-    model = fit_urls(labelled)
+    model = fit_urls(with_labels(parts, rules))
     if model.trees is None:
-        judged = parts.withColumn("prediction", F.lit(model.blocked))
+        judged = parts.withColumn("block", F.lit(model.blocked))
     else:
         judged = model.trees.transform(_vectors(with_features(parts), model.suffixes, model.blocked))
-    guess = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
+        judged = judged.withColumn("block", vector_to_array("probability")[1])
+    guess = F.when(F.col("block") >= BLOCK_FROM, "block").otherwise("allow")
     return judged.select(key, "host", "path", "rule", F.coalesce("ruled", guess).alias("verdict"))
 
 
