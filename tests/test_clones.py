@@ -237,6 +237,30 @@ def test_sql_reads_the_current_rows_of_a_named_clone(spark, source, tmp_path):
     drop_database(spark, "dora")
 
 
+def test_sql_scans_a_folder_once_however_many_files_it_has(spark, tmp_path):
+    from tidemark.tables import drop_database, drop_table, ensure_database, register_clone
+
+    ensure_database(spark, "erin", str(tmp_path / "erin.db"))
+    scans = set()
+    for files in (1, 9):
+        folder, location = str(tmp_path / f"a+b %41 {files}"), str(tmp_path / f"clone {files}")
+        rows = _events(spark, [(str(i), i, 1.0) for i in range(40)])
+        rows.repartition(files).write.parquet(folder)
+        shallow_clone(spark, spark.read.parquet(folder), location)
+        register_clone(spark, "erin.events", location)
+        rows.write.mode("append").parquet(folder)  # not in the clone
+        found = spark.sql("SELECT AssetNumber FROM erin.events")
+        assert sorted(int(r[0]) for r in found.collect()) == list(range(40))
+        scans.add(found._jdf.queryExecution().optimizedPlan().toString().count("Relation"))
+        lost = read_clone(spark, location).inputFiles()[0].rpartition("/")[2]
+        os.remove(os.path.join(folder, lost))
+        with pytest.raises(Exception, match="files of the clone are missing"):
+            spark.sql("SELECT AssetNumber FROM erin.events").collect()
+        drop_table(spark, "erin.events")
+    assert len(scans) == 1
+    drop_database(spark, "erin")
+
+
 def test_uncommitted_version_left_by_a_crash_is_skipped(spark, source, tmp_path):
     location = str(tmp_path / "clone")
     shallow_clone(spark, spark.read.parquet(source), location)

@@ -13,6 +13,10 @@ from tidemark.schemas import events_ddl
 # Table property that marks a catalog table as a clone kept at a location.
 CLONE_LOCATION_PROPERTY = "tidemark.clone.location"
 
+# SQL for the spelling that a clone's list has for a path, and for a path without URI escapes.
+_LISTED_PATH = "regexp_replace({}, '^file:///', 'file:/')"
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+
 
 def quote_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -101,21 +105,34 @@ def delete_from_clone(spark: SparkSession, name: str, predicate: Column) -> Data
 def _show_clone(spark: SparkSession, name: str, location: str) -> None:
     """Make ``name`` a view of exactly the clone's current files.
 
-    A lost file makes the view fail. Each file is a scan of its own there, so
-    compact a table of many thousand files before SQL reads its clones.
+    The view scans each folder that holds such files once and keeps the rows of
+    the files in the clone's stored list, so its text and plan don't grow with the
+    number of files. Files that came to a folder later are scanned too, and left
+    out. A listed file that is gone makes the view fail.
     """
-    from tidemark.tables.clones import clone_files, clone_schema
+    from tidemark.tables.clones import clone_files, clone_schema, current_manifest
 
     fields = clone_schema(spark, location).fields
     columns = ", ".join(quote_identifier(f.name) for f in fields)
-    scans = [f"SELECT {columns} FROM parquet.{quote_identifier(path)}" for path in clone_files(spark, location)]
-    if not scans:
+    folders = sorted({path.rpartition("/")[0] for path in clone_files(spark, location)})
+    if folders:
+        listed = f"SELECT path FROM parquet.{quote_identifier(current_manifest(spark, location))}"
+        present = " UNION ALL ".join(f"SELECT path FROM binaryFile.{quote_identifier(f)}" for f in folders)
+        whole = (
+            "(SELECT if(count(*) = 0, true, raise_error(concat('files of the clone are missing, such as ', min(path)))) "
+            f"FROM ({listed}) WHERE path NOT IN (SELECT {_LISTED_PATH.format('path')} FROM ({present})))"
+        )
+        rows = " UNION ALL ".join(
+            f"SELECT {columns} FROM parquet.{quote_identifier(f)} "
+            f"WHERE {_LISTED_PATH.format(_DECODED.format('_metadata.file_path'))} IN ({listed}) AND {whole}"
+            for f in folders
+        )
+    else:
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_identifier(f.name)}" for f in fields)
-        scans = [f"SELECT {empty} WHERE false"]
+        rows = f"SELECT {empty} WHERE false"
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified_table_name(name)} "
-        f"TBLPROPERTIES ({quote_literal(CLONE_LOCATION_PROPERTY)} = {quote_literal(location)}) "
-        f"AS {' UNION ALL '.join(scans)}"
+        f"TBLPROPERTIES ({quote_literal(CLONE_LOCATION_PROPERTY)} = {quote_literal(location)}) AS {rows}"
     )
 
 

@@ -102,6 +102,11 @@ def clone_files(spark: SparkSession, location: str) -> list[str]:
     return _manifest_paths(spark, location, _current_version(spark, location))
 
 
+def current_manifest(spark: SparkSession, location: str) -> str:
+    """The folder of the table that lists the data files of the clone's current version."""
+    return _version_dir(location, _current_version(spark, location))
+
+
 def read_clone(spark: SparkSession, location: str) -> DataFrame:
     """The clone's rows, read from exactly the files of its current version.
 
