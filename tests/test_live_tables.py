@@ -61,6 +61,20 @@ def test_resent_rows_are_stored_once_within_the_window(spark, tmp_path, root):
     assert spark.table("silver.once").count() == 9
 
 
+def test_state_lies_in_few_partitions(spark, tmp_path, root, monkeypatch):
+    monkeypatch.setattr("tidemark.streaming.ingest.STATE_PARTITIONS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) > 3
+    land(root, "a.csv", "2019-10-01T01:00:00", ["1,1569888000,0.5,"])
+    query = start_ingest(
+        spark, root, str(tmp_path / "checkpoint"), table="silver.few", location=str(tmp_path / "few"),
+        query_name="few", available_now=True, resend_window="2 days",
+    )
+    await_drained(query, 300)
+    assert sorted(p for p in os.listdir(tmp_path / "checkpoint/state/0") if p.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_daily_report_follows_the_files_and_counts_late_rows(spark, tmp_path, root):
     report = str(tmp_path / "report")
 
