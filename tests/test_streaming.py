@@ -8,6 +8,7 @@ from tidemark.sources import read_landing, read_landing_stream
 from tidemark.streaming import (
     MicroBatchRows,
     await_drained,
+    catch_up,
     committed_batches,
     micro_batch_admissions,
     start_ingest,
@@ -177,3 +178,23 @@ def test_processed_files_can_be_archived_out_of_the_landing_zone(spark, tmp_path
     assert spark.table("silver.archived").count() == 5
     archived = [n for _, _, names in os.walk(archive) for n in names if n.endswith(".csv")]
     assert archived, "committed batches move their files to the archive"
+
+
+def test_catching_up_does_not_wait_for_triggers(spark, tmp_path, zone):
+    options = {
+        "table": "silver.behind", "location": str(tmp_path / "table-behind"), "query_name": "behind",
+        "trigger_interval": "1 hour", "max_files_per_trigger": 2,
+    }
+    checkpoint = str(tmp_path / "ckpt-behind")
+    query = catch_up(spark, zone, checkpoint, **options)
+    try:
+        # Three capped micro-batches would take the trigger two hours.
+        assert query.isActive and committed_batches(spark, checkpoint) == 3
+        for i in range(3):
+            _land(zone, 3, f"more{i}.csv", [f"7,{1570060801 + i},5.5,"])
+        outrun, query = query, catch_up(spark, zone, checkpoint, running=query, **options)
+        assert not outrun.isActive and query.isActive and query.name == "behind"
+        assert committed_batches(spark, checkpoint) == 5
+        assert _rows(spark.table("silver.behind")) == _rows(clean_events(read_landing(spark, zone)))
+    finally:
+        stop_streams(spark, "behind")

@@ -11,6 +11,7 @@ from tidemark.streaming.ingest import (
     admitted_files,
     await_committed_batches,
     await_drained,
+    catch_up,
     committed_batches,
     micro_batch_admissions,
     start_ingest,
@@ -27,6 +28,7 @@ __all__ = [
     "admitted_files",
     "await_committed_batches",
     "await_drained",
+    "catch_up",
     "committed_batches",
     "micro_batch_admissions",
     "read_daily_report",
