@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import divergence
@@ -62,3 +64,24 @@ def test_audit_equals_brute_force(spark, rows, least, top):
 
 def test_empty_table(spark):
     assert divergence.audit_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_are_compared_in_bounded_steps(monkeypatch):
+    """However many bitsets a block has and wherever batches cut it, few are compared at once."""
+    rng = np.random.default_rng(3)
+    block = np.sort(rng.integers(0, 4, 900))
+    group, share, bits = rng.integers(0, 12, 900), rng.integers(2, 10**6, 900), rng.integers(1, 2**62, 900)
+    table = pa.table({"block": block, "group": group, "share": share, "none": group + 1, "bits": bits})
+
+    def sums(rows, at_once):
+        monkeypatch.setattr(divergence, "PAIRS_AT_ONCE", at_once)
+        found = collections.Counter()
+        for batch in divergence._shared_terms(iter(table.to_batches(rows))):
+            assert batch.num_rows <= 2 * at_once
+            for a, b, value in zip(*batch.to_pydict().values(), strict=True):
+                found[a, b] += value
+        return found
+
+    whole = sums(900, 10**9)
+    assert len(whole) == 12 * 11
+    assert sums(70, 1000) == whole

@@ -5,6 +5,7 @@ are kept as bitsets, one per group, count and block of 64 terms. ANDing two
 groups' bitsets and counting bits gives the number of terms that one has i times
 and the other j times; each such cell counts the divergence of one term that
 often. Terms that a group lacks need no bitset: they are what its others leave.
+Blocks hold terms of about equal frequency, so that few bitsets describe them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 #: Shares are whole numbers of this part of one.
 SCALE = 1_000_000_000
+#: Pairs of bitsets that are compared at once.
+PAIRS_AT_ONCE = 500_000
 LOWER = lower_table()
 TERM_BYTES = byte_table([(0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)])
 _GROUP = ["lang", "source"]
@@ -44,12 +47,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some_at = at[some]
         yield pa.RecordBatch.from_arrays(
             [
-                *(part.rows.column(c).take(pa.array(text[some_at])) for c in _GROUP),
+                *(part.rows.column(c).take(pa.array(text[some_at])) for c in ("group", "of")),
                 terms.take(pa.array(some_at)),
                 pa.array(np.bincount(own, count, len(some)).astype(np.int64)),
                 pa.array(np.bincount(own, minlength=len(some))),
             ],
-            [*_GROUP, "term", "n", "documents"],
+            ["group", "of", "term", "n", "documents"],
         )
 
 
@@ -64,31 +67,67 @@ def _divergence(p: str, q: str) -> Column:
     return F.expr(f"({p} - {q}) * ({p} - {q}) div {q}")
 
 
-def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the terms that both groups of a pair have: the divergence, less what it is if either lacks them."""
+def _pair_sums(parts: list[np.ndarray]) -> np.ndarray:
+    """One column for each pair of groups, with the sum of its values in the last row."""
+    a, b, value = np.concatenate(parts, axis=1)
+    order = np.lexsort((b, a))
+    a, b, value = a[order], b[order], value[order]
+    new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)])
+    return np.stack([a[new], b[new], np.add.reduceat(value, new) if len(new) else value])
+
+
+def _of_block(group: np.ndarray, share: np.ndarray, none: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
+    """Compare the bitsets of one block with each other, some at a time."""
 
     def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
         return (p - q) ** 2 // q
 
-    for batch in batches:
-        lists = batch.column("sets")
-        first = lists.offsets.to_numpy()
-        group, share, none, bits = (lists.values.field(c).to_numpy() for c in ("group", "share", "none", "bits"))
-        bits, pairs = bits.view(np.uint64), []
-        for start, stop in zip(first[:-1], first[1:], strict=True):
-            of = slice(start, stop)
-            both = np.bitwise_count(bits[of, None] & bits[None, of]).astype(np.int64)
-            a, b = np.nonzero(both * (group[of, None] != group[None, of]))
-            cells, a, b = both[a, b], a + start, b + start
-            p, q, p0, q0 = share[a], share[b], none[a], none[b]
-            value = cells * (divergence(p, q) - divergence(p, q0) - divergence(p0, q) + divergence(p0, q0))
-            pairs.append(np.stack([group[a], group[b], value]))
-        a, b, value = np.concatenate(pairs, axis=1)
-        order = np.lexsort((b, a))
-        a, b, value = a[order], b[order], value[order]
-        new = np.flatnonzero(np.diff(a, prepend=-1) | np.diff(b, prepend=-1))
-        sums = np.add.reduceat(value, new) if len(new) else value
-        yield pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new]), pa.array(sums)], ["a", "b", "value"])
+    step = max(1, PAIRS_AT_ONCE // len(group))
+    for at in range(0, len(group), step):
+        some = slice(at, at + step)
+        both = np.bitwise_count(bits[some, None] & bits[None, :])
+        both[group[some, None] == group[None, :]] = 0
+        a, b = np.nonzero(both)
+        cells, a = both[a, b].astype(np.int64), a + at
+        p, q, p0, q0 = share[a], share[b], none[a], none[b]
+        value = cells * (divergence(p, q) - divergence(p, q0) - divergence(p0, q) + divergence(p0, q0))
+        yield _pair_sums([np.stack([group[a], group[b], value])])
+
+
+def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the terms that both groups of a pair have: the divergence, less what it is if either lacks them.
+
+    The bitsets of a block come one after the other, in one batch or several.
+    """
+
+    def blocks() -> Iterator[list[np.ndarray]]:
+        rest = None
+        for batch in batches:
+            rows = [batch.column(c).to_numpy() for c in ("block", "group", "share", "none", "bits")]
+            rows = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows, strict=True)]
+            cuts = [0, *(np.flatnonzero(np.diff(rows[0])) + 1)]
+            for start, stop in zip(cuts, cuts[1:], strict=False):
+                yield [x[start:stop] for x in rows[1:]]
+            rest = [x[cuts[-1] :] for x in rows]
+        if rest is not None and len(rest[0]):
+            yield rest[1:]
+
+    def batch_of(sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in sums], ["a", "b", "value"])
+
+    sums, size = [], 0
+    for group, share, none, bits in blocks():
+        for part in _of_block(group, share, none, bits.view(np.uint64)):
+            sums.append(part)
+            size += part.shape[1]
+            if size > PAIRS_AT_ONCE:
+                sums = [_pair_sums(sums)]
+                size = sums[0].shape[1]
+                if size > PAIRS_AT_ONCE // 2:
+                    yield batch_of(sums[0])
+                    sums, size = [], 0
+    if sums:
+        yield batch_of(_pair_sums(sums))
 
 
 def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -108,33 +147,34 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_t
     terms has its pairs too. Repeated rows count each time. An empty table gives
     an empty result. Other columns are not read.
     """
-    texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", *_GROUP))).withColumn("group", F.xxhash64(*_GROUP))
-    counted = texts.mapInArrow(_count_terms, "lang string, source string, term string, n long, documents long")
-    counted = keep(counted.groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "terms")
-    terms = counted.groupBy("lang", "term").agg(F.sum("n").alias("all"), F.sum("documents").alias("documents"))
-    terms = terms.filter(F.col("documents") >= least_documents).drop("documents")
+    texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", *_GROUP)))
+    texts = texts.withColumns({"group": F.xxhash64(*_GROUP), "of": F.xxhash64("lang")})
+    counted = texts.select("text", "group", "of").mapInArrow(_count_terms, "group long, of long, term string, n long, documents long")
+    counted = keep(counted.groupBy("group", "of", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "terms")
+    terms = counted.groupBy("of", "term").agg(F.sum("n").alias("all"), F.sum("documents").alias("documents"))
+    terms = terms.filter(F.col("documents") >= least_documents).drop("documents").sortWithinPartitions("of", "all")
     terms = keep(terms.withColumn("id", F.monotonically_increasing_id()), "kept-terms")
-    kept = keep(counted.drop("documents").join(terms, ["lang", "term"]), "kept-counts")
+    kept = keep(counted.drop("documents").join(terms, ["of", "term"]), "kept-counts")
 
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("lang_total"))
-    totals = kept.groupBy(*_GROUP).agg(F.sum("n").alias("total"), F.count("*").alias("present"))
-    groups = texts.select(*_GROUP).distinct().join(totals, _GROUP, "left").join(langs, "lang", "left")
-    groups = keep(groups.fillna(0).withColumn("group", F.monotonically_increasing_id()), "groups")
+    langs = terms.groupBy("of").agg(F.count("*").alias("terms"), F.sum("all").alias("lang_total"))
+    totals = kept.groupBy("group").agg(F.sum("n").alias("total"), F.count("*").alias("present"))
+    groups = texts.select("group", "of", *_GROUP).distinct().join(totals, "group", "left").join(langs, "of", "left")
+    groups = keep(groups.fillna(0), "groups")
     # A language without kept terms has no shares.
     groups = groups.withColumn("none", F.when(F.col("terms") > 0, _share("0")))
 
-    placed = kept.join(groups, _GROUP)
+    placed = kept.drop("of").join(groups, "group")
     bit = F.expr("shiftleft(1L, cast(id & 63 as int))")
     sets = placed.groupBy("group", "n", F.shiftright("id", 6).alias("block"), _share("n").alias("share"), "none")
     sets = keep(sets.agg(F.bit_or(bit).alias("bits")), "bitsets")
-    blocks = sets.groupBy("block").agg(F.collect_list(F.struct("group", "share", "none", "bits")).alias("sets"))
-    shared = blocks.select("sets").mapInArrow(_shared_terms, "a long, b long, value long")
+    by_block = sets.select("block", "group", "share", "none", "bits").repartition("block").sortWithinPartitions("block")
+    shared = by_block.mapInArrow(_shared_terms, "a long, b long, value long")
 
     # As if no term were shared: each group's own terms against the other's share of a missing one.
     levels = sets.groupBy("group", "share").agg(F.sum(F.bit_count("bits")).alias("cells"))
-    own = groups.select("lang", F.col("group").alias("a"), F.col("none").alias("p0"), F.col("present").alias("in_a"), "terms")
-    other = groups.select("lang", F.col("group").alias("b"), F.col("none").alias("q0"), F.col("present").alias("in_b"))
-    pairs = keep(own.join(other, "lang").filter("a <> b"), "pairs")
+    own = groups.select("of", F.col("group").alias("a"), F.col("none").alias("p0"), F.col("present").alias("in_a"), "terms")
+    other = groups.select("of", F.col("group").alias("b"), F.col("none").alias("q0"), F.col("present").alias("in_b"))
+    pairs = keep(own.join(other, "of").filter("a <> b"), "pairs")
     first = pairs.join(levels, F.col("a") == F.col("group")).select("a", "b", (F.col("cells") * _divergence("share", "q0")).alias("value"))
     second = pairs.join(levels, F.col("b") == F.col("group")).select("a", "b", (F.col("cells") * _divergence("p0", "share")).alias("value"))
     neither = pairs.select("a", "b", F.coalesce((F.col("terms") - F.col("in_a") - F.col("in_b")) * _divergence("p0", "q0"), F.lit(0)))
