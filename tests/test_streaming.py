@@ -10,6 +10,7 @@ from tidemark.streaming import (
     await_drained,
     catch_up,
     committed_batches,
+    few_listing_tasks,
     micro_batch_admissions,
     start_ingest,
     stop_streams,
@@ -198,3 +199,18 @@ def test_catching_up_does_not_wait_for_triggers(spark, tmp_path, zone):
         assert _rows(spark.table("silver.behind")) == _rows(clean_events(read_landing(spark, zone)))
     finally:
         stop_streams(spark, "behind")
+
+
+def test_a_backlog_is_listed_in_few_tasks(spark, tmp_path):
+    zone, tasks = str(tmp_path / "ingest-data"), spark.sparkContext.defaultParallelism
+    for i in range(40):
+        _land(zone, 1, f"f{i}.csv", [f"1,{1569888000 + i},0.5,"])  # made up for the test
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with few_listing_tasks(spark):
+        query = _ingest(spark, tmp_path, zone, "listed", available_now=True)
+        await_drained(query, 300)
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= tasks
+    assert spark.table("silver.listed").count() == 40

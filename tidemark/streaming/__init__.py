@@ -13,6 +13,7 @@ from tidemark.streaming.ingest import (
     await_drained,
     catch_up,
     committed_batches,
+    few_listing_tasks,
     micro_batch_admissions,
     start_ingest,
     stop_streams,
@@ -30,6 +31,7 @@ __all__ = [
     "await_drained",
     "catch_up",
     "committed_batches",
+    "few_listing_tasks",
     "micro_batch_admissions",
     "read_daily_report",
     "silence_alarms",
