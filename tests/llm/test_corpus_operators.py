@@ -6,6 +6,7 @@ exact and near copies, and repeated rows.
 
 import collections
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -259,6 +260,24 @@ def test_toxicity_finds_insults_with_inserted_characters():
     assert (margin(text(), text(), b"", b" ") < 0).all()
 
 
+def test_words_unlike_every_landmark_are_compared_once(monkeypatch):
+    words = ["".join(p) for p in itertools.product("aeiou", "lmnr", "dst", "aeo")]
+    # "blockhead" stands for the insults that labels mark.
+    texts = [" ".join(words[i : i + 30] + ["blockhead"] * (i % 2)).encode() for i in range(150)]
+    model = toxicity.fit_toxicity(texts, [i % 2 for i in range(150)])
+    compared, norms = [], toxicity._norms
+
+    def counted(starts, stops):
+        compared.append(len(starts))
+        return norms(starts, stops)
+
+    monkeypatch.setattr(toxicity, "_norms", counted)
+    unlike = toxicity.no_words()
+    first, again = (toxicity.features(*toxicity._joined(texts), model, unlike) for _ in range(2))
+    assert compared[0] > 100 and compared[1] < 20
+    assert (first == again).all() and (first == toxicity.features(*toxicity._joined(texts), model)).all()
+
+
 def test_toxicity_learns_insults_of_any_length_and_script(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("aeioudlmnrst", k=6)) for _ in range(300)]

@@ -24,6 +24,8 @@ SAMPLE_PASSAGES = 10
 LANDMARKS = 64
 #: Bytes of text that are scored at once with so many landmarks.
 SLICE = 1_000_000
+#: Words unlike every landmark that a task remembers at most.
+UNLIKE = 2**19
 #: A letter that is skipped inside a subsequence costs this factor.
 DECAY = 0.5
 #: Subsequences of three letters, by the distances between them.
@@ -32,6 +34,7 @@ WEIGHTS = [DECAY ** (i + j - 2) for i, j in STEPS]
 #: Words less similar than this to every landmark count as unlike all of them.
 SIMILAR = 0.5
 WORD_BYTES = ~byte_table([(0x20, 0x20), (0x09, 0x0D)])
+UNSPACED_AFTER_E1 = byte_table([(0x80, 0x82), (0x9E, 0x9F)])
 
 
 def _symbol_table() -> np.ndarray:
@@ -64,7 +67,7 @@ def _with_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     after = np.append(data[1:], 0)[: len(data)]
     unspaced = (data >= 0xE3) & (data <= 0xE9)
     unspaced |= (data == 0xE0) & (after >= 0xB8)
-    unspaced |= (data == 0xE1) & np.isin(after, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    unspaced |= (data == 0xE1) & UNSPACED_AFTER_E1[after]
     leads = np.flatnonzero(unspaced)
     if not len(leads):
         return data, ends
@@ -111,15 +114,20 @@ def _norms(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 1e-9))
 
 
-def similarities(data: np.ndarray, ends: np.ndarray, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def similarities(
+    data: np.ndarray, ends: np.ndarray, model: ToxicityModel, unlike: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Kernel values of words with the landmarks: (text of the word, values), and words in each text.
 
-    Only words that may reach ``SIMILAR`` are listed.
+    Only words that reach ``SIMILAR`` are listed. ``unlike`` holds hashes of words that are
+    known not to, each at its place by ``% len(unlike)``; they aren't compared again, and new ones are added.
     """
     symbols, starts, stops, first = _padded(*_with_pieces(data, ends))
+    hashes = Fingerprints(symbols.astype(np.uint8)).of(starts, stops)
+    left = np.flatnonzero(unlike[hashes % np.uint64(len(unlike))] != hashes)
     # Frequent words are compared once.
-    _, one, same = np.unique(Fingerprints(symbols.astype(np.uint8)).of(starts, stops), return_index=True, return_inverse=True)
-    starts, stops = starts[one], stops[one]
+    hashes, one, same = np.unique(hashes[left], return_index=True, return_inverse=True)
+    starts, stops = starts[left[one]], stops[left[one]]
     norms = _norms(starts, stops)
     most = model.landmarks.max(axis=1)[model.rows]
     bound = np.zeros(len(starts))
@@ -138,14 +146,24 @@ def similarities(data: np.ndarray, ends: np.ndarray, model: ToxicityModel) -> tu
     found = values.any(axis=1)
     place = np.full(len(one), -1)
     place[near[found]] = np.arange(found.sum())
+    far = hashes[place < 0]
+    unlike[far % np.uint64(len(unlike))] = far
     place = place[same.ravel()]
     words = np.flatnonzero(place >= 0)
-    return np.searchsorted(first, words, "right") - 1, values[found][place[words]], np.diff(first)
+    return np.searchsorted(first, left[words], "right") - 1, values[found][place[words]], np.diff(first)
 
 
-def features(data: np.ndarray, ends: np.ndarray, model: ToxicityModel) -> np.ndarray:
-    """Each text's place in the landmarks' space: by its most similar words and by their share."""
-    text, values, words = similarities(data, ends, model)
+def no_words() -> np.ndarray:
+    """Room for the hashes of words that are unlike every landmark."""
+    return np.zeros(UNLIKE, np.uint64)
+
+
+def features(data: np.ndarray, ends: np.ndarray, model: ToxicityModel, unlike: np.ndarray | None = None) -> np.ndarray:
+    """Each text's place in the landmarks' space: by its most similar words and by their share.
+
+    Calls with one model are faster if they share ``unlike``, which starts as ``no_words()``.
+    """
+    text, values, words = similarities(data, ends, model, no_words() if unlike is None else unlike)
     best = np.zeros((len(ends) - 1, values.shape[1]), np.float32)
     total = np.zeros_like(best)
     if len(text):
@@ -207,7 +225,8 @@ def fit_toxicity(texts: list[bytes], labels: list[int]) -> ToxicityModel | float
     scale, axes = np.linalg.eigh(table.T @ table + 0.1 * np.eye(len(words)))
     whiten = (axes / np.sqrt(scale) @ axes.T).astype(np.float32)
     model = ToxicityModel(rows, table, whiten, np.zeros(0))
-    parts = [features(*_joined(texts[i : i + 500]), model) for i in range(0, len(texts), 500)]
+    unlike = no_words()
+    parts = [features(*_joined(texts[i : i + 500]), model, unlike) for i in range(0, len(texts), 500)]
     return model._replace(weights=_fit_svm(np.concatenate(parts).astype(float), np.where(toxic == 1, 1.0, -1.0)))
 
 
@@ -239,8 +258,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | float, text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unlike = no_words()
         for part in text_slices(batches, text, SLICE * LANDMARKS // max(LANDMARKS, shared.value.landmarks.shape[1])):
-            margin = features(part.data, part.ends, shared.value) @ shared.value.weights
+            margin = features(part.data, part.ends, shared.value, unlike) @ shared.value.weights
             scores = pa.array(1 / (1 + np.exp(-3 * np.clip(margin, -50, 50))))
             yield pa.RecordBatch.from_arrays([*part.rows.columns, scores], [*part.rows.schema.names, "score"])
 
