@@ -11,9 +11,11 @@ import math
 import random
 import re
 import tracemalloc
+import types
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +202,29 @@ def test_blocks_that_cannot_win_are_not_scored():
         assert (bounds[:, 0] == 0).sum() >= 3 and (bounds[:, 1] > 0).sum() == 1
 
 
+def test_few_pairs_get_exact_scores_and_all_queries_go_in_one_pass(monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [(i, " ".join(f"w{w}" for w in rng.zipf(1.3, 60) % 5_000)) for i in range(2_000)]
+    (queries,) = search._query_blocks(iter(texts * 5), search.QUERIES)
+    assert len(queries.ids) == 10_000
+    assert [len(q.ids) for q in search._query_blocks(iter(texts), 800)] == [800, 800, 400]
+    queries = search._read_queries(texts[:200])
+    count = len(queries.words)
+    queries = queries._replace(weights=np.ones(count), order=np.argsort(np.argsort(-np.diff(queries.firsts))), mean_length=60.0)
+    exact, scores = [], search._scores
+
+    def counted(*args):
+        exact.append(scores(*args))
+        return exact[-1]
+
+    monkeypatch.setattr(search, "_scores", counted)
+    monkeypatch.setattr(search, "BLOCK", 4)
+    batch = pa.RecordBatch.from_pylist([{"id": i, "text": text} for i, text in texts])
+    (found,) = search._search(types.SimpleNamespace(value=queries), 10)(iter([batch]))
+    assert found.num_rows == 2_000
+    assert sum(s.size for s in exact) < 200 * 2_000 / 4
+
+
 def test_items_that_share_a_passage_are_listed_once_per_text():
     shared = " ".join(f"word{i}" for i in range(20))
     items = [(f"i{i:04}", f"{shared} own{i}") for i in range(4_000)] + [("alone", "another text that has just about ten words in it")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +16,21 @@ from tidemark.llm.tables import read_table
 
 TOP = 10
 K1, B = 1.2, 0.75
-#: Queries that are searched in one pass over the documents; more go in turn.
-QUERIES = 4_000
+#: Queries that are searched in one pass over the documents, and their distinct words
+#: in all; more go in turn.
+QUERIES = 16_000
+QUERY_WORDS = 8_000_000
+#: Query texts that are read at once.
+READ = 500
 #: Postings of the most frequent query words are kept as a matrix, the others as lists.
-FREQUENT = 1024
+FREQUENT = 512
 #: Documents in a block of the index.
 BLOCK = 64
 #: Scores are kept to this many places, so that equal texts have equal scores.
 PLACES = 9
 ROUNDING = 1e-6
+#: Scores are first computed in single precision; this is more than the share they may be off by.
+SLACK = 2e-4
 WORD_BYTES = byte_table([(0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)])
 LOWER = lower_table()
 
@@ -64,15 +71,38 @@ def _places(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return known, at[known]
 
 
-def _read_queries(rows: list[tuple[int, str]]) -> Queries:
+def _query_words(rows: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (position in ``rows``, word hash) pairs."""
     texts = [text.encode() for _, text in rows]
     ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-    query, hashes, _, _ = _counts(np.frombuffer(b"".join(texts), np.uint8), ends)
+    return _counts(np.frombuffer(b"".join(texts), np.uint8), ends)[:2]
+
+
+def _by_word(ids: list[int], query: np.ndarray, hashes: np.ndarray) -> Queries:
     words, place = np.unique(hashes, return_inverse=True)
     order = np.argsort(place.ravel(), kind="stable")
     firsts = np.searchsorted(place.ravel()[order], np.arange(len(words) + 1))
     none = np.zeros(0)
-    return Queries(np.array([i for i, _ in rows]), words, query[order], firsts, none, none, 1.0)
+    return Queries(np.array(ids), words, query[order], firsts, none, none, 1.0)
+
+
+def _read_queries(rows: list[tuple[int, str]]) -> Queries:
+    return _by_word([i for i, _ in rows], *_query_words(rows))
+
+
+def _query_blocks(rows: Iterator[tuple[int, str]], at_once: int) -> Iterator[Queries]:
+    """Queries in blocks of up to ``at_once``. Only a few of their texts are held at a time."""
+    ids, parts, size = [], [], 0
+    while some := list(islice(rows, min(READ, at_once - len(ids)))):
+        query, hashes = _query_words(some)
+        parts.append((query + len(ids), hashes))
+        ids += [i for i, _ in some]
+        size += len(query)
+        if len(ids) == at_once or size >= QUERY_WORDS:
+            yield _by_word(ids, *map(np.concatenate, zip(*parts, strict=True)))
+            ids, parts, size = [], [], 0
+    if ids:
+        yield _by_word(ids, *map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _with_statistics(docs: DataFrame, queries: Queries) -> Queries:
@@ -137,6 +167,7 @@ def _index(ids: np.ndarray, data: np.ndarray, ends: np.ndarray, q: Queries, freq
     dense = np.zeros((len(ids), frequent))
     dense[text[often], q.order[word[often]]] = value[often]
     together = np.argsort(dense.argmax(axis=1), kind="stable") if frequent else np.arange(len(ids))
+    dense[text[often], q.order[word[often]]] *= q.weights[word[often]]
     place = np.empty(len(ids), np.int64)
     place[together] = np.arange(len(ids))
     doc, word, value = place[text[~often]], word[~often], value[~often] * q.weights[word[~often]]
@@ -161,48 +192,69 @@ def _bounds(block: int, index: Index, q: Queries, holds: np.ndarray) -> np.ndarr
     highest = np.maximum.reduceat(index.values[low:high], new) if len(new) else np.zeros(0)
     word, query = _queries_of(words[new], q)
     frequent = index.frequent[block * BLOCK : (block + 1) * BLOCK].max(axis=0)
-    return holds @ frequent + np.bincount(query, highest[word], len(q.ids))
+    return (holds @ frequent.astype(np.float32) + np.bincount(query, highest[word], len(q.ids))) * (1 + SLACK)
 
 
-def _scores(block: int, open_: np.ndarray, index: Index, q: Queries, holds: np.ndarray) -> np.ndarray:
-    """The scores of the block's documents for the queries ``open_``."""
+def _rare_scores(block: int, index: Index, q: Queries) -> np.ndarray:
+    """What rare words add to the scores: a row for each query, a column for each document of the block."""
     low, high = index.firsts[block : block + 2]
-    column = np.full(len(q.ids), -1)
-    column[open_] = np.arange(len(open_))
-    post, query = _queries_of(index.words[low:high], q)
-    use = column[query] >= 0
-    post, at = post[use], column[query[use]]
-    scores = index.frequent[block * BLOCK : (block + 1) * BLOCK] @ holds[open_].T
-    cell = (index.docs[low:high][post] - block * BLOCK) * len(open_) + at
-    scores += np.bincount(cell, index.values[low:high][post], scores.size).reshape(scores.shape)
-    return np.round(scores, PLACES)
+    words, docs = index.words[low:high], len(index.ids[block * BLOCK : (block + 1) * BLOCK])
+    size = q.firsts[words + 1] - q.firsts[words]
+    at = np.arange(size.sum()) + np.repeat(q.firsts[words] - (np.cumsum(size) - size), size)
+    cell = q.queries[at] * docs + np.repeat(index.docs[low:high] - block * BLOCK, size)
+    return np.bincount(cell, np.repeat(index.values[low:high], size), len(q.ids) * docs).reshape(-1, docs)
+
+
+def _scores(
+    block: int, open_: np.ndarray, index: Index, q: Queries, holds: np.ndarray, rare: np.ndarray | None = None
+) -> np.ndarray:
+    """The scores of the block's documents for the queries ``open_``."""
+    rare = _rare_scores(block, index, q) if rare is None else rare
+    frequent = index.frequent[block * BLOCK : (block + 1) * BLOCK]
+    return np.round(frequent @ holds[open_].T.astype(float) + rare[open_].T, PLACES)
+
+
+def _candidates(
+    block: int, open_: np.ndarray, highest: np.ndarray, index: Index, q: Queries, holds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents of the block that may be among the best of the queries ``open_``: (query, document, score).
+
+    ``highest`` has a row with the best scores so far for each query, the least of them
+    first; the block's are added. Scores are computed in single precision first, and
+    exactly only for queries for which a document may reach that least one.
+    """
+    rare = _rare_scores(block, index, q)
+    frequent = index.frequent[block * BLOCK : (block + 1) * BLOCK].astype(np.float32)
+    held = np.flatnonzero(frequent.any(axis=0))
+    rough = (holds[open_].take(held, axis=1) @ frequent[:, held].T + rare[open_]).max(axis=1)
+    some = open_[rough * (1 + SLACK) >= highest[open_, 0] - ROUNDING]
+    scores = _scores(block, some, index, q, holds, rare)
+    doc, k = np.nonzero((scores > 0) & (scores >= highest[some, 0]))
+    top = highest.shape[1]
+    highest[some] = np.partition(np.concatenate([highest[some], scores.T], axis=1), -top, axis=1)[:, -top:]
+    return some[k], index.ids[block * BLOCK + doc], scores[doc, k]
 
 
 def _search(shared, top: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q: Queries = shared.value
         count, frequent = len(q.ids), min(FREQUENT, len(q.words))
-        holds = np.zeros((count, frequent))
+        holds = np.zeros((count, frequent), np.float32)
         word = np.repeat(np.arange(len(q.words)), np.diff(q.firsts))
         often = q.order[word] < frequent
-        holds[q.queries[often], q.order[word[often]]] = q.weights[word[often]]
-        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        least = np.zeros(count)
+        holds[q.queries[often], q.order[word[often]]] = 1
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        highest = np.zeros((count, top))
         for part in text_slices(batches, "text"):
             index = _index(part.rows.column("id").to_numpy(), part.data, part.ends, q, frequent)
-            new = [best]
             for block in range(len(index.firsts) - 1):
                 bound = _bounds(block, index, q, holds)
-                open_ = np.flatnonzero((bound > 0) & (bound >= least - ROUNDING))
+                open_ = np.flatnonzero((bound > 0) & (bound >= highest[:, 0] - ROUNDING))
                 if len(open_):
-                    score = _scores(block, open_, index, q, holds)
-                    doc, k = np.nonzero((score > 0) & (score >= least[open_]))
-                    new.append((open_[k], index.ids[block * BLOCK + doc], score[doc, k]))
-            best = _best(*(np.concatenate([x[i] for x in new]) for i in range(3)), top)
-            full = np.bincount(best[0], minlength=count) == top
-            lowest = np.full(count, np.inf)
-            np.minimum.at(lowest, best[0], best[2])
-            least = np.where(full, lowest, 0)
+                    found.append(_candidates(block, open_, highest, index, q, holds))
+            if sum(len(query) for query, _, _ in found) > 4 * count * top:
+                found = [_best(*map(np.concatenate, zip(*found, strict=True)), top)]
+        best = _best(*map(np.concatenate, zip(*found, strict=True)), top)
         arrays = [pa.array(q.ids[best[0]], pa.int64()), pa.array(best[1], pa.int64()), pa.array(best[2], pa.float64())]
         yield pa.RecordBatch.from_arrays(arrays, ["query_id", "doc_id", "score"])
 
@@ -222,28 +274,19 @@ def search_documents(docs: DataFrame, queries: DataFrame, top: int = TOP, at_onc
     A word counts once in a query, whatever its case. Documents without a common
     word aren't listed, so NULL and blank texts find nothing and are not found.
     Ties go to the smaller id. Repeated
-    documents are listed one by one. Queries go in blocks of ``at_once``.
+    documents are listed one by one. Queries go in blocks of up to ``at_once``, each of
+    which takes two passes over the documents.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     found = docs.sparkSession.createDataFrame([], "query_id long, doc_id long, score double")
-    block = []
     usable = queries.select(F.col("query_id").cast("long"), "text").dropna()
-    for query in _then_none(usable.toLocalIterator()):
-        if query is not None:
-            block.append(tuple(query))
-        if block and (query is None or len(block) == at_once):
-            shared = docs.sparkSession.sparkContext.broadcast(_with_statistics(rows, _read_queries(block)))
-            found = found.union(rows.mapInArrow(_search(shared, top), found.schema))
-            block = []
+    for block in _query_blocks(usable.toLocalIterator(), at_once):
+        shared = docs.sparkSession.sparkContext.broadcast(_with_statistics(rows, block))
+        found = found.union(rows.mapInArrow(_search(shared, top), found.schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select("query_id", "rank", "doc_id", "score")
 
 
-def _then_none(rows: Iterator) -> Iterator:
-    yield from rows
-    yield None
-
-
 def search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents most like every hundredth document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
